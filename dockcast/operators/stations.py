@@ -119,38 +119,34 @@ def station_version_history(stations: DataFrame) -> DataFrame:
     ).select("station_id", "first_release", "last_release", *STATION_COLUMNS)
 
 
-def merge_release_into_history(history: DataFrame, release_rows: DataFrame) -> DataFrame:
-    """The versions that change when a newer release is appended to a stored history.
-
-    ``history`` holds versions up to the previous newest release; ``release_rows`` are the
-    loaded stations of one newer release. The result replaces only the versions that were
-    open (``last_release`` equal to the previous newest release) and adds new ones: an open
-    version whose station reappears unchanged is extended to the new release, a changed or
-    new station opens a version of its own, and other open versions stay closed as they were.
-    Closed older versions are untouched, so a history stored partitioned by ``last_release``
-    only rewrites the open partition and writes the new one.
+def merge_release_into_history(current: DataFrame, release_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Applies one newer release to a stored history; returns (current versions, closed versions).
+
+    ``current`` holds the newest version of every station seen so far; ``release_rows`` are
+    the loaded stations of a release newer than any in ``current``. A station listed again
+    unchanged extends its version to the new release; a changed station closes its version
+    and opens a new one; a new station opens one; a station not listed keeps its version
+    open, since versions run over a station's own listed releases. Versions closed earlier
+    are not read or rewritten, so a history kept as a small current table plus an
+    append-only closed table grows by one closed partition per release.
     """
-    newest = history.select(F.max("last_release").alias("newest"))
-    open_versions = history.join(newest, history.last_release == newest.newest).drop("newest")
+    cols = ["first_release", "last_release", *STATION_COLUMNS]
     new = release_rows.select(
         "station_id",
         F.col("release").alias("first_release"),
         F.col("release").alias("last_release"),
         *STATION_COLUMNS,
     )
-    o = open_versions.alias("o")
-    n = new.alias("n")
-    joined = o.join(n, "station_id", "full")
-    same = F.col("o.first_release").isNotNull() & F.col("n.first_release").isNotNull() & F.struct(
-        *[F.col(f"o.{c}") for c in STATION_COLUMNS]
-    ).eqNullSafe(F.struct(*[F.col(f"n.{c}") for c in STATION_COLUMNS]))
-    extended = joined.where(same).select(
-        "station_id", F.col("o.first_release"), F.col("n.last_release"), *[F.col(f"o.{c}") for c in STATION_COLUMNS]
-    )
-    kept_open = joined.where(F.col("o.first_release").isNotNull() & ~same).select(
-        "station_id", *[F.col(f"o.{c}") for c in ["first_release", "last_release", *STATION_COLUMNS]]
+    joined = current.alias("o").join(new.alias("n"), "station_id", "full")
+    has_old = F.col("o.first_release").isNotNull()
+    has_new = F.col("n.first_release").isNotNull()
+    same = has_old & has_new & F.struct(*[F.col(f"o.{c}") for c in STATION_COLUMNS]).eqNullSafe(
+        F.struct(*[F.col(f"n.{c}") for c in STATION_COLUMNS])
     )
-    opened = joined.where(F.col("n.first_release").isNotNull() & ~same).select(
-        "station_id", *[F.col(f"n.{c}") for c in ["first_release", "last_release", *STATION_COLUMNS]]
+    extended = joined.where(same).select(
+        "station_id", "o.first_release", "n.last_release", *[f"o.{c}" for c in STATION_COLUMNS]
     )
-    return extended.unionByName(kept_open).unionByName(opened)
+    untouched = joined.where(has_old & ~has_new).select("station_id", *[f"o.{c}" for c in cols])
+    opened = joined.where(has_new & ~same).select("station_id", *[f"n.{c}" for c in cols])
+    closed = joined.where(has_old & has_new & ~same).select("station_id", *[f"o.{c}" for c in cols])
+    return extended.unionByName(untouched).unionByName(opened), closed

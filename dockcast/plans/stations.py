@@ -17,6 +17,7 @@ HISTORY = StructType(
     [STATIONS["station_id"], StructField("first_release", StringType()), StructField("last_release", StringType())]
     + [STATIONS[c] for c in ops.STATION_COLUMNS]
 )
+CLOSED = StructType([*HISTORY.fields, StructField("closed_in", StringType())])
 
 
 def load_station_snapshots(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -47,17 +48,31 @@ def station_release_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def update_station_history(spark: SparkSession, history_path: str, release_rows: DataFrame, first: bool) -> None:
-    """Merges one release (newer than any stored) into a history stored by ``last_release``.
+    """Merges one release, newer than any stored, into the history at ``history_path``.
 
-    Only the previously open partition and the new release's partition are written; closed
-    versions in older partitions are not touched.
+    The history is a ``current`` table (the newest version of each station, one row per
+    station, rewritten per release) and a ``closed`` table partitioned by the release that
+    closed each version. A merge writes only the new ``closed_in`` partition; closed
+    versions already stored are never rewritten. The first release starts a new history.
     """
+    current_path, closed_path = f"{history_path}/current", f"{history_path}/closed"
     if first:
-        write_table(ops.station_version_history(release_rows), history_path, partition_by=["last_release"])
+        write_table(ops.station_version_history(release_rows), current_path)
+        empty = spark.createDataFrame([], CLOSED)
+        write_table(empty, closed_path, partition_by=["closed_in"])
         return
-    history = spark.read.schema(HISTORY).parquet(history_path)
-    merged = ops.merge_release_into_history(history, release_rows).checkpoint()
-    write_partitions(merged, history_path, "last_release")
+    current = spark.read.schema(HISTORY).parquet(current_path)
+    release = release_rows.select(F.max("release")).scalar()
+    updated, closed = ops.merge_release_into_history(current, release_rows)
+    write_partitions(closed.select("*", release.alias("closed_in")), closed_path, "closed_in")
+    write_table(updated.checkpoint(), current_path)
+
+
+def read_station_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """All versions of a stored history: closed ones and the current ones."""
+    closed = spark.read.schema(CLOSED).parquet(f"{history_path}/closed").drop("closed_in")
+    current = spark.read.schema(HISTORY).parquet(f"{history_path}/current")
+    return closed.unionByName(current).select(*HISTORY.fieldNames())
 
 
 def station_version_history(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -71,4 +86,4 @@ def station_version_history(spark: SparkSession, tables_dir: str, out: str | Non
     releases = [r[0] for r in stations.select("release").distinct().orderBy("release").collect()]
     for i, release in enumerate(releases):
         update_station_history(spark, history_path, stations.where(F.col("release") == release), first=i == 0)
-    return spark.read.schema(HISTORY).parquet(history_path).select(*HISTORY.fieldNames())
+    return read_station_history(spark, history_path)
