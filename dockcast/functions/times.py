@@ -21,7 +21,10 @@ TRIP_LAYOUT = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
 # Forecast date and hour: yyyy-MM-dd and HH:mm.
 FORECAST_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$"
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -74,5 +77,5 @@ def epoch_to_local(epoch_seconds: Column | str, tz: str = LOCAL_TIMEZONE) -> Col
     The autumn clock change maps two epochs to the same 01:00 wall-clock hour; callers that
     need one row per local hour keep the smaller epoch.
     """
-    utc = F.timestamp_add("SECOND", _col(epoch_seconds), _EPOCH)
+    utc = F.timestamp_add("SECOND", _col(epoch_seconds), _epoch())
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
