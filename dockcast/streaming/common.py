@@ -20,10 +20,12 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Writes one micro-batch under ``path/batch_id=<id>``, replacing what an earlier attempt
-    of the same batch wrote there."""
-    writer = df.write.mode("overwrite")
+    of the same batch wrote there. With ``partition_by``, each partition of the batch is one
+    file."""
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(f"{path}/batch_id={batch_id}")
 
 
