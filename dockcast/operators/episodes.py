@@ -8,6 +8,8 @@ task. Instead the runs are found in two levels:
 2. Only runs that touch a bucket edge (at most two per station-day) are stitched across
    consecutive buckets of the same station, using one summary row per station-day.
 
+The first level's output is checkpointed, so the readings are scanned and sorted once.
+
 Both levels are bounded by the readings of one station-day, or by days per station.
 """
 
@@ -24,6 +26,10 @@ def empty_station_episodes(readings: DataFrame) -> DataFrame:
     then bikes ascending, then docks ascending with nulls first. Any reading other than
     bikes = 0 (including -1) ends an episode; ``recovered`` is the time of the next reading,
     null if there is none. Late rows are placed by their time.
+
+    The readings are read once: the first level reduces them to a compact segment table
+    (one row per run and one per station-day), which is checkpointed to the shared folder
+    before the stitching level reads it twice.
     """
     r = readings.where(F.col("bikes_available").isNotNull()).select(
         "station_id",
@@ -43,26 +49,17 @@ def empty_station_episodes(readings: DataFrame) -> DataFrame:
         F.lead("reading_time").over(w).alias("next_time"),
         (F.col("empty") & ~F.coalesce(F.lag("empty").over(w), F.lit(False))).cast("int").alias("_start"),
     )
-    runs_marked = marked.select("*", F.sum("_start").over(w).alias("run"))
-
-    # Per-bucket summary for stitching: first reading's time and emptiness, last's emptiness.
-    buckets = marked.groupBy("station_id", "day").agg(
-        F.min_by("reading_time", "pos").alias("first_time"),
-        F.min_by("empty", "pos").alias("first_empty"),
-        F.max_by("empty", "pos").alias("last_empty"),
-    )
-    wb = Window.partitionBy("station_id").orderBy("day")
-    edges = buckets.select(
-        "station_id",
-        "day",
-        F.coalesce(F.lag("last_empty").over(wb), F.lit(False)).alias("prev_last_empty"),
-        F.lead("first_time").over(wb).alias("next_first_time"),
-        F.lead("first_empty").over(wb).alias("next_first_empty"),
+    with_run = marked.select(
+        "*",
+        F.sum("_start").over(w).alias("run"),
+        F.min("reading_time").over(w_all).alias("first_time"),
+        F.min_by("empty", "pos").over(w_all).alias("first_empty"),
+        F.max_by("empty", "pos").over(w_all).alias("last_empty"),
     )
-
-    runs = (
-        runs_marked.where("empty")
-        .groupBy("station_id", "day", "run")
+    # Segments: each run of empty readings, and one row (run -1) for the non-empty readings
+    # of a station-day; every row carries its station-day's first and last reading.
+    segments = (
+        with_run.groupBy("station_id", "day", F.when(F.col("empty"), F.col("run")).otherwise(-1).alias("run"))
         .agg(
             F.min("reading_time").alias("started"),
             F.max("reading_time").alias("ended"),
@@ -70,15 +67,27 @@ def empty_station_episodes(readings: DataFrame) -> DataFrame:
             F.max_by("next_time", "pos").alias("recovered"),
             (F.min("pos") == 1).alias("touches_start"),
             (F.max("pos") == F.max("size")).alias("touches_end"),
+            F.first("first_time").alias("first_time"),
+            F.first("first_empty").alias("first_empty"),
+            F.first("last_empty").alias("last_empty"),
         )
+        .checkpoint()
+    )
+
+    wb = Window.partitionBy("station_id").orderBy("day")
+    edges = segments.dropDuplicates(["station_id", "day"]).select(
+        "station_id",
+        "day",
+        F.coalesce(F.lag("last_empty").over(wb), F.lit(False)).alias("prev_last_empty"),
+        F.lead("first_time").over(wb).alias("next_first_time"),
+        F.lead("first_empty").over(wb).alias("next_first_empty"),
     )
+    runs = segments.where(F.col("run") >= 0)
     inner = runs.where(~F.col("touches_start") & ~F.col("touches_end")).select(
         "station_id", "started", "ended", "readings", "recovered"
     )
 
-    edge_runs = runs.where(F.col("touches_start") | F.col("touches_end")).join(
-        edges, ["station_id", "day"]
-    )
+    edge_runs = runs.where(F.col("touches_start") | F.col("touches_end")).join(edges, ["station_id", "day"])
     continues = F.col("touches_start") & F.col("prev_last_empty")
     recovered = F.coalesce(
         F.col("recovered"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dockcast.config import APPROX_PERCENTILE_ACCURACY
 from dockcast.functions import minute_floor, reading_time
-from dockcast.operators.joins import left_join_non_null, sized_broadcast
+from dockcast.operators.joins import sized_broadcast
 
 READING_KEY = ["station_id", "bikes_available", "docks_available", "reading_time"]
 
@@ -248,7 +248,7 @@ def weather_join_coverage(
     dim = sized_broadcast(dimension.select("station_id", "city", F.lit(True).alias("_listed")))
     located = with_release.join(dim, "station_id", "left")
     seen = weather.select("city", "ts", F.lit(True).alias("_weather"))
-    matched = left_join_non_null(located, seen, ["city", "ts"])
+    matched = located.join(seen, ["city", "ts"], "left")
     return matched.groupBy("release").agg(
         F.count(F.lit(1)).alias("hourly_rows"),
         F.count("_listed").alias("with_station"),

@@ -141,22 +141,24 @@ def approx_daily_distinct_zips(matched_trips: DataFrame) -> DataFrame:
 def station_daily_trip_flow(trips: DataFrame) -> DataFrame:
     """Per station and day: departures, arrivals and net change (arrivals - departures).
 
-    Departures and arrivals are stacked and counted in one aggregation, one shuffle.
+    Each trip yields its departure and its arrival in one pass; both are counted in one
+    aggregation, one shuffle.
     """
-    t = distinct_trips(trips)
-    moves = t.select(
-        F.col("start_terminal").alias("station_id"),
-        mdy_date("start_date").alias("date"),
-        F.lit(1).alias("dep"),
-        F.lit(0).alias("arr"),
-    ).unionByName(
-        t.select(
+    ends = F.array(
+        F.struct(
+            F.col("start_terminal").alias("station_id"),
+            mdy_date("start_date").alias("date"),
+            F.lit(1).alias("dep"),
+            F.lit(0).alias("arr"),
+        ),
+        F.struct(
             F.col("end_terminal").alias("station_id"),
             mdy_date("end_date").alias("date"),
             F.lit(0).alias("dep"),
             F.lit(1).alias("arr"),
-        )
+        ),
     )
+    moves = distinct_trips(trips).select(F.explode(ends).alias("m")).select("m.*")
     return moves.groupBy("station_id", "date").agg(
         F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals")
     ).select("*", (F.col("arrivals") - F.col("departures")).alias("net"))
