@@ -33,3 +33,30 @@ def job_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
     """
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/dockcast/{tag}/{job}"
+
+
+# Settings for large clusters. Adaptive execution sizes shuffle partitions from measured map
+# output (start high, coalesce to the advisory size), splits skewed join partitions, and may
+# switch a join to broadcast once a side's real size is known. Scan splits of 256 MB keep
+# tasks few but bounded. The RocksDB state store keeps streaming de-duplication state on local
+# disk with incremental checkpoints instead of in executor memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def with_cluster_settings(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """``builder`` with ``CLUSTER_SETTINGS``; settings given later on the builder win."""
+    for key, value in CLUSTER_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
