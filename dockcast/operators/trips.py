@@ -181,17 +181,3 @@ def daily_trips_vs_weather(loaded_trips: DataFrame, dimension: DataFrame, weathe
         "city", "date", "trips", "mean_temperature", F.coalesce("rain_hours", F.lit(0)).alias("rain_hours")
     )
 
-
-__all__ = [
-    "approx_daily_distinct_zips",
-    "approx_trip_duration_quantiles",
-    "daily_trip_summary",
-    "daily_trips_vs_weather",
-    "daily_weather_clean",
-    "distinct_trips",
-    "load_trips",
-    "station_daily_trip_flow",
-    "subscriber_daily_mix",
-    "trips_with_daily_weather",
-    "zip_match_rate",
-]

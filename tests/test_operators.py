@@ -5,7 +5,6 @@ import json
 import random
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from dockcast.operators import backfill, board, episodes, model, status, training, trips, weather
 from dockcast.schemas import STATUS_READINGS, TRIPS, WEATHER_DOCS

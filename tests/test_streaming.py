@@ -3,12 +3,10 @@
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from compare import normalised
 from dockcast.plans import scoring
-from dockcast.plans import status as status_jobs
-from dockcast.plans.common import readings
+from dockcast.plans.common import hourly, readings
 from dockcast.plans.weather import load_weather_history
 from dockcast.sources.landing import landing_path
 from dockcast.streaming.forecast import score_forecast_stream
@@ -53,8 +51,6 @@ def test_hourly_status_stream_equals_batch(spark, small_dir, scratch):
     stream_hourly_status(spark, tables, out, max_files_per_trigger=1)
     done = land(tables, "status_readings", slices, 5, done)
     got = stream_hourly_status(spark, tables, out, max_files_per_trigger=2)
-    from dockcast.plans.common import hourly
-
     assert same_rows(got, hourly(spark, small_dir))
     again = stream_hourly_status(spark, tables, out)  # restart with nothing new
     assert same_rows(again, hourly(spark, small_dir))
