@@ -12,6 +12,8 @@ import os
 
 from pyspark.sql import SparkSession
 
+from dockcast import __version__
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and checkpoints."""
@@ -29,10 +31,11 @@ def job_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
     """A stable folder for one job over one set of input tables.
 
     Reruns over the same inputs land in the same place, so they replace earlier output
-    instead of adding to it.
+    instead of adding to it, and streams resume from their checkpoints. The library version
+    is part of the path, so a version that stores its tables differently starts afresh.
     """
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/dockcast/{tag}/{job}"
+    return f"{shared_dir(spark)}/dockcast/v{__version__}/{tag}/{job}"
 
 
 # Settings for large clusters. Adaptive execution sizes shuffle partitions from measured map
