@@ -21,7 +21,7 @@ from dockcast.schemas import WEATHER_STATS
 
 
 def fixed_weights() -> tuple[list[float], float]:
-    """Reference weights for checking scoring without training: w[i] = ((7 i) mod 11 - 5) / 8
+    """Fixed weights for checking scoring without training: w[i] = ((7 i) mod 11 - 5) / 8
     for each feature position i, and intercept -0.25."""
     return [((7 * i) % 11 - 5) / 8 for i in range(FEATURE_WIDTH)], -0.25
 

@@ -13,8 +13,8 @@ from dockcast.schemas import PREDICTIONS
 from dockcast.sources.tables import publish_json, write_partitions
 
 
-def reference_model(spark: SparkSession, tables_dir: str, work: str) -> str:
-    """Stores the training statistics with the reference weights; returns the version path."""
+def fixed_weight_model(spark: SparkSession, tables_dir: str, work: str) -> str:
+    """Stores the training statistics with the fixed weights; returns the version path."""
     _, stats = training_table(spark, tables_dir, work)
     return model_ops.save_model(model_ops.new_version(f"{work}/models"), stats, weights=model_ops.fixed_weights())
 
@@ -57,7 +57,7 @@ def score_forecast_run(
     """Scores one forecast run (default: the newest), stores its predictions replacing only
     that run, and publishes them as the latest export unless the run has no rows."""
     target = out_dir(spark, tables_dir, "score_forecast_run", out)
-    version = model_version or reference_model(spark, tables_dir, target)
+    version = model_version or fixed_weight_model(spark, tables_dir, target)
     forecasts = landing(spark, tables_dir, "forecast_rows")
     if run_id is None:
         run_id = forecasts.agg(F.max("run_id")).first()[0]
@@ -72,7 +72,7 @@ def score_all_forecast_runs(
 ) -> DataFrame:
     """Scores every forecast run into predictions stored partitioned by run."""
     target = out_dir(spark, tables_dir, "score_all_forecast_runs", out)
-    version = model_version or reference_model(spark, tables_dir, target)
+    version = model_version or fixed_weight_model(spark, tables_dir, target)
     score_runs(spark, tables_dir, landing(spark, tables_dir, "forecast_rows"), version, f"{target}/predictions")
     return read_predictions(spark, f"{target}/predictions")
 

@@ -38,7 +38,7 @@ def build_training_table(spark: SparkSession, tables_dir: str, out: str | None =
 
 
 def weather_normalization_stats(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Computes the weather statistics, stores them with the reference-weight model version
+    """Computes the weather statistics, stores them with the fixed-weight model version
     that uses them, and returns the stored row."""
     target = out_dir(spark, tables_dir, "weather_normalization_stats", out)
     _, stats = training_table(spark, tables_dir, target)
@@ -69,7 +69,7 @@ def assemble_features(spark: SparkSession, tables_dir: str, out: str | None = No
 
 
 def training_error(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, out: str | None = None) -> DataFrame:
-    """Share of balanced training rows misclassified by the reference weights."""
+    """Share of balanced training rows misclassified by the fixed weights."""
     rows, _ = training_table(spark, tables_dir, out_dir(spark, tables_dir, "training_error", out))
     weights, intercept = model_ops.fixed_weights()
     sampled = ops.balance_classes(rows, seed)
