@@ -181,3 +181,29 @@ def daily_trips_vs_weather(loaded_trips: DataFrame, dimension: DataFrame, weathe
         "city", "date", "trips", "mean_temperature", F.coalesce("rain_hours", F.lit(0)).alias("rain_hours")
     )
 
+
+
+def station_daily_usage(trips: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Per station and day: departures and arrivals beside how often the station had no bikes
+    at the top of the hour, to show where empty stations meet demand.
+
+    Both sides are aggregated on (station_id, date) before a full outer join, so the join
+    reuses their partitioning and shuffles nothing further; a side with no rows counts 0.
+    """
+    flow = station_daily_trip_flow(trips).drop("net")
+    avail = (
+        hourly.where(F.col("bikes_available").isNotNull())
+        .groupBy("station_id", F.to_date("ts").alias("date"))
+        .agg(
+            F.count(F.lit(1)).alias("hourly_readings"),
+            F.count(F.when(F.col("bikes_available") == 0, 1)).alias("empty_hours"),
+        )
+    )
+    joined = flow.join(avail, ["station_id", "date"], "full")
+    counts = ["departures", "arrivals", "hourly_readings", "empty_hours"]
+    return joined.select(
+        "station_id",
+        "date",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        F.try_divide(F.col("empty_hours").cast("double"), F.col("hourly_readings")).alias("empty_share"),
+    )

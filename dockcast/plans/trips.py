@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.operators import trips as ops
-from dockcast.plans.common import dimension, landing, out_dir, weather
+from dockcast.plans.common import dimension, hourly, landing, out_dir, weather
 from dockcast.sources.tables import write_table
 
 
@@ -68,3 +68,8 @@ def daily_trips_vs_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.daily_trips_vs_weather(
         ops.load_trips(_trips(spark, tables_dir)), dimension(spark, tables_dir), weather(spark, tables_dir)
     )
+
+
+def station_daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's daily trips beside how often it had no bikes at the top of the hour."""
+    return ops.station_daily_usage(_trips(spark, tables_dir), hourly(spark, tables_dir))
