@@ -12,7 +12,7 @@ from dockcast.plans.common import stations as loaded_stations
 from dockcast.schemas import STATIONS
 from dockcast.sources.tables import write_partitions, write_table
 
-# Stored station history: one row per version, partitioned by its last release.
+# Stored station history: one row per version; closed versions also carry the release that closed them.
 HISTORY = StructType(
     [STATIONS["station_id"], StructField("first_release", StringType()), StructField("last_release", StringType())]
     + [STATIONS[c] for c in ops.STATION_COLUMNS]

@@ -52,6 +52,14 @@ def _norm(v):
     return v
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    return a == b
+
+
 def _key(row: tuple) -> tuple:
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
@@ -76,6 +84,16 @@ def compare(df: DataFrame, tables_dir: str, sql: str) -> list[str]:
     got_n, want_n = Counter(got), Counter(want)
     extra = list((got_n - want_n).elements())
     missing = list((want_n - got_n).elements())
+    # Values rounded to 6 places can land on either side of a rounding boundary when the two
+    # engines sum in different orders; pair such leftovers within a small tolerance.
+    unpaired = []
+    for row in extra:
+        match = next((m for m in missing if _close(row, m)), None)
+        if match is None:
+            unpaired.append(row)
+        else:
+            missing.remove(match)
+    extra = unpaired
     if extra or missing:
         problems.append(f"{len(extra)} rows only in spark, e.g. {extra[:3]}")
         problems.append(f"{len(missing)} rows only in sql, e.g. {missing[:3]}")
