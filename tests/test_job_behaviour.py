@@ -58,3 +58,31 @@ def test_training_without_both_labels_saves_nothing(spark, small_dir, scratch):
     with pytest.raises(ValueError, match="both labels"):
         training.train_no_bikes_model(spark, tables, out)
     assert not os.path.exists(os.path.join(out, "models"))
+
+
+def test_run_etl_from_landed_files_matches_tables(spark, small_dir, scratch):
+    from dockcast.plans.etl import run_etl_from_files
+
+    raw = os.path.join(scratch, "raw")
+    snaps = read_landing(spark, small_dir, "station_snapshots")
+    for release in [r[0] for r in snaps.select("release").distinct().collect()]:
+        (snaps.where(F.col("release") == release).drop("release").coalesce(1).write.option("header", True)
+         .csv(os.path.join(scratch, "st_tmp", release)))
+        part = [f for f in os.listdir(os.path.join(scratch, "st_tmp", release)) if f.endswith(".csv")][0]
+        os.makedirs(os.path.join(raw, "stations"), exist_ok=True)
+        os.rename(os.path.join(scratch, "st_tmp", release, part), os.path.join(raw, "stations", f"{release}_station_data.csv"))
+    status_rows = read_landing(spark, small_dir, "status_readings")
+    for release in [r[0] for r in status_rows.select("release").distinct().collect()]:
+        (status_rows.where(F.col("release") == release).drop("release").coalesce(1).write.option("header", True)
+         .option("quoteAll", True).csv(os.path.join(scratch, "status_tmp", release)))
+        part = [f for f in os.listdir(os.path.join(scratch, "status_tmp", release)) if f.endswith(".csv")][0]
+        os.makedirs(os.path.join(raw, "status"), exist_ok=True)
+        os.rename(os.path.join(scratch, "status_tmp", release, part), os.path.join(raw, "status", f"{release}_status_data.csv"))
+    for row in read_landing(spark, small_dir, "weather_docs").dropDuplicates(["path"]).collect():
+        target = os.path.join(raw, "weather", row["path"])
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w") as fh:
+            fh.write(row["body"])
+    from_files = {r["table_name"]: r["rows"] for r in run_etl_from_files(spark, raw, os.path.join(scratch, "out")).collect()}
+    from_tables = {r["table_name"]: r["rows"] for r in etl.run_etl(spark, small_dir, os.path.join(scratch, "t")).collect()}
+    assert from_files == from_tables

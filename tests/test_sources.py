@@ -28,6 +28,7 @@ def test_station_and_status_csv(spark, scratch):
     st = files.read_station_csv(spark, f"{scratch}/st")
     rows = sorted((r["station_id"], r["release"], r["dockcount"]) for r in st.collect())
     assert rows == [(2, "201402", 27), (2, "201408", 27), (41, "201402", 15)]
+    assert files.read_release(spark, f"{scratch}/st", "station", "201408").count() == 1
     write_text(f"{scratch}/status/201402_status_data.csv",
                '"station_id","bikes_available","docks_available","time"\n'
                '"2","0","27","2013/08/29 12:00:01"\n"2","3","24","2013/08/29 12:01:01"\n')
