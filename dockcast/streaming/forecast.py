@@ -37,10 +37,12 @@ def score_forecast_stream(
 ) -> DataFrame:
     """Scores forecast runs as they land and refreshes the latest export after each batch.
 
-    Landed forecast rows are kept per batch. Each batch rescores every run it touched from
-    all rows stored for that run so far, replacing that run's predictions, so a run that
+    Landed forecast rows are kept per batch and run. Each batch rescores every run it touched
+    from all rows stored for that run so far, replacing that run's predictions, so a run that
     arrives over several batches ends up as if it had arrived whole, and a replayed batch
-    rewrites the same files. An empty run is never published.
+    rewrites the same files. The touched runs are a broadcast list, so reading their stored
+    rows prunes to their run partitions instead of scanning the whole history. An empty run
+    is never published.
     """
     target = out_dir(spark, tables_dir, "score_forecast_stream", out)
     version = model_version or fixed_model(spark, tables_dir, target)
@@ -48,7 +50,7 @@ def score_forecast_stream(
     stream = stream_landing(spark, tables_dir, "forecast_rows", max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.dropDuplicates(FORECAST_KEY), landed, batch_id)
+        write_batch(batch.dropDuplicates(FORECAST_KEY), landed, batch_id, partition_by=["run_id"])
         runs = batch.select("run_id").distinct()
         stored = spark.read.schema(STORED_FORECASTS).parquet(landed)
         touched = stored.join(F.broadcast(runs), "run_id", "left_semi").drop("batch_id")
