@@ -40,8 +40,8 @@ def score_forecast_stream(
     Landed forecast rows are kept per batch and run. Each batch rescores every run it touched
     from all rows stored for that run so far, replacing that run's predictions, so a run that
     arrives over several batches ends up as if it had arrived whole, and a replayed batch
-    rewrites the same files. The touched runs are a broadcast list, so reading their stored
-    rows prunes to their run partitions instead of scanning the whole history. An empty run
+    rewrites the same files. The run ids a batch touches (a few per batch) filter the stored
+    rows by partition, so rescoring reads only those runs, never the whole history. An empty run
     is never published.
     """
     target = out_dir(spark, tables_dir, "score_forecast_stream", out)
@@ -51,9 +51,9 @@ def score_forecast_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.dropDuplicates(FORECAST_KEY), landed, batch_id, partition_by=["run_id"])
-        runs = batch.select("run_id").distinct()
+        runs = [r[0] for r in batch.select("run_id").distinct().collect()]
         stored = spark.read.schema(STORED_FORECASTS).parquet(landed)
-        touched = stored.join(F.broadcast(runs), "run_id", "left_semi").drop("batch_id")
+        touched = stored.where(F.col("run_id").isin(runs)).drop("batch_id")
         score_runs(spark, tables_dir, touched, version, predictions)
         publish_latest(read_predictions(spark, predictions), export)
 

@@ -49,8 +49,9 @@ def hourly_status_writer(spark: SparkSession, table: str):
     """The micro-batch function that appends new hourly readings to ``table``.
 
     A reading already stored by an earlier batch is left out, however late its copy lands:
-    the batch is anti-joined with the stored readings of the same days only (the table is
-    partitioned by day, so the lookup reads just those partitions).
+    the batch is anti-joined with the stored readings of the same days only. The table is
+    partitioned by day and the batch's days (a handful, or one per day of history at most)
+    filter the stored partitions, so the lookup reads just those days.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -58,8 +59,8 @@ def hourly_status_writer(spark: SparkSession, table: str):
         new = new.select(*READING_KEY, F.to_date("reading_time").alias("day"))
         stored = read_if_exists(spark, table, STORED_STATUS)
         if stored is not None:
-            days = new.select("day").distinct()
-            seen = stored.where(F.col("batch_id") != batch_id).join(F.broadcast(days), "day", "left_semi")
+            days = [r[0] for r in new.select("day").distinct().collect()]
+            seen = stored.where((F.col("batch_id") != batch_id) & F.col("day").isin(days))
             same = [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in READING_KEY]
             new = new.alias("n").join(seen.select(*READING_KEY).alias("s"), same, "left_anti")
         rows = new.select(
