@@ -109,3 +109,26 @@ def test_results_do_not_depend_on_session_zone(spark, small_dir):
         assert normalised(weather(spark, small_dir).collect()) == wbase
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
+
+
+def test_results_survive_repartition(spark, small_dir):
+    from dockcast.operators import episodes
+    from dockcast.operators import status as status_ops
+    from dockcast.operators import training as training_ops
+
+    raw = read_landing(spark, small_dir, "status_readings")
+    st = stations(spark, small_dir)
+    base = status_ops.daily_station_availability(status_ops.parse_readings(raw), st)
+    shuffled = status_ops.daily_station_availability(status_ops.parse_readings(raw.repartition(7)), st)
+    assert normalised(base.collect()) == normalised(shuffled.collect())
+    eps = episodes.empty_station_episodes(status_ops.parse_readings(raw))
+    eps7 = episodes.empty_station_episodes(status_ops.parse_readings(raw.repartition(5, "time")))
+    assert normalised(eps.collect()) == normalised(eps7.collect())
+    # Made-up training rows: the kept set must not depend on partitioning.
+    rows = spark.createDataFrame(
+        [(i % 9, f"2024-01-{1 + i % 28:02d} {i % 24:02d}:00", 0 if i % 5 == 0 else 3, 2, 1.0 if i % 5 == 0 else 0.0)
+         for i in range(400)],
+        "station_id bigint, t string, bikes_available int, docks_available int, label double",
+    ).select("station_id", F.col("t").cast("timestamp_ntz").alias("ts"), "bikes_available", "docks_available", "label")
+    kept = normalised(training_ops.balance_classes(rows, 42).collect())
+    assert kept == normalised(training_ops.balance_classes(rows.repartition(6), 42).collect())
