@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.config import FEATURE_WIDTH, STATION_SLOTS, WEATHER_FEATURES
+from dockcast.config import STATION_SLOTS, WEEKDAYS
 from dockcast.operators.joins import sized_broadcast
 
 TRAINING_KEY = ["station_id", "ts", "bikes_available", "docks_available"]
@@ -150,18 +150,22 @@ def feature_array() -> Column:
     """The classifier's input as an array of ``FEATURE_WIDTH`` doubles.
 
     Positions 0-99: one-hot station id (ids outside 0-99 set nothing); 100-105: the weather
-    features in ``VECTOR_WEATHER_ORDER``; 106-112: one-hot weekday (0 = Monday).
+    features in ``VECTOR_WEATHER_ORDER``; 106-112: one-hot weekday (0 = Monday). Built from
+    ``array_repeat``, ``array_insert`` and ``concat`` rather than a lambda per position, so it
+    stays inside generated code.
     """
     sid = F.col("station_id")
-    dow = F.col("day_of_week")
 
-    def value(i: Column) -> Column:
-        v = F.when((i < STATION_SLOTS) & (i == sid), F.lit(1.0))
-        for offset, name in enumerate(VECTOR_WEATHER_ORDER):
-            v = v.when(i == STATION_SLOTS + offset, F.col(name))
-        return v.when(i == STATION_SLOTS + WEATHER_FEATURES + dow, F.lit(1.0)).otherwise(F.lit(0.0))
+    def zeros(n: int) -> Column:
+        return F.array_repeat(F.lit(0.0), n)
 
-    return F.transform(F.sequence(F.lit(0), F.lit(FEATURE_WIDTH - 1)), value)
+    station = F.when(
+        (sid >= 0) & (sid < STATION_SLOTS),
+        F.array_insert(zeros(STATION_SLOTS - 1), (sid + 1).cast("int"), F.lit(1.0)),
+    ).otherwise(zeros(STATION_SLOTS))
+    weather = F.array(*[F.col(name).cast("double") for name in VECTOR_WEATHER_ORDER])
+    weekday = F.array_insert(zeros(WEEKDAYS - 1), F.col("day_of_week") + 1, F.lit(1.0))
+    return F.concat(station, weather, weekday)
 
 
 def assemble_features(training: DataFrame) -> DataFrame:
