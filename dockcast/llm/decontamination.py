@@ -53,6 +53,18 @@ def rarest_terms(items: DataFrame, texts: DataFrame) -> DataFrame:
     return chosen.withColumn("term", F.element_at("item_words", F.col("place") + 1))
 
 
+def _half_window_equal() -> Column:
+    """Whether the terms next to a posting are the item's, for half a window before or after it.
+
+    A window that holds the posting's term reaches at least that far to one side. This leaves few
+    postings, and unlike the full comparison it runs inside the join's generated code.
+    """
+    half = F.floor(F.col("least") / 2).cast("int")
+    begin = lambda at: F.greatest(at - half + 1, F.lit(1))
+    left = (F.col("place") >= half) & (F.col("position") >= half) & (F.slice("words", begin(F.col("position")), half) == F.slice("item_words", begin(F.col("place")), half))
+    return left | (F.slice("words", F.col("position") + 2, half) == F.slice("item_words", F.col("place") + 2, half))
+
+
 def phrase_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, text_hash, item_id, places) for each item laid over a document so that a window of
     it occurs there; ``places`` are the document's words inside those windows. ``docs`` has doc_id,
@@ -60,10 +72,11 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = stored(benchmark_items(benchmark), "items")
     looked_up = stored(rarest_terms(items, docs), "rarest")
     postings = docs.select("doc_id", "text_hash", "words", F.posexplode("words").alias("position", "term"))
+    met = postings.join(sized_broadcast(looked_up), "term").where(_half_window_equal())
     start = F.col("position") - F.col("place")
     before = F.greatest(F.lit(0), -start)
     around = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("item_words") - before)
-    laid = postings.join(sized_broadcast(looked_up), "term").select("doc_id", "text_hash", "item_id", "item_words", "least", start.alias("start"), before.alias("before"), around.alias("around"))
+    laid = stored(met.select("doc_id", "text_hash", "item_id", "item_words", "least", start.alias("start"), before.alias("before"), around.alias("around")), "postings")
     same = F.zip_with(F.slice("item_words", F.col("before") + 1, F.size("item_words")), "around", lambda a, b: F.when(a == b, "1").otherwise("0"))
     marked = laid.withColumn("marks", F.concat(F.repeat(F.lit("0"), F.col("before")), F.array_join(same, "")))
     found = marked.where(F.expr("instr(marks, repeat('1', least)) > 0")).select("doc_id", "text_hash", "item_id", "start", "least", "marks").distinct()
