@@ -45,7 +45,7 @@ def rarest_terms(items: DataFrame, texts: DataFrame) -> DataFrame:
     terms = items.select(F.explode("item_words").alias("term")).distinct()
     counts = texts.select(F.explode("words").alias("term")).join(sized_broadcast(terms), "term").groupBy("term").count()
     placed = items.select("item_id", "item_words", "least", F.posexplode("item_words").alias("place", "term"))
-    known = stored(placed.join(counts, "term", "left").na.fill(0, ["count"]), "terms")
+    known = placed.join(counts, "term", "left").na.fill(0, ["count"])
     by_item = known.groupBy("item_id", "item_words", "least").agg(F.sort_array(F.collect_list(F.struct("place", "count"))).alias("terms"))
     windows = by_item.select("*", F.explode(F.sequence(F.lit(0), F.size("item_words") - F.col("least"))).alias("start"))
     rarest = F.array_min(F.transform(F.slice("terms", F.col("start") + 1, F.col("least")), lambda t: F.struct(t["count"], t["place"])))["place"]
@@ -69,7 +69,7 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, text_hash, item_id, places) for each item laid over a document so that a window of
     it occurs there; ``places`` are the document's words inside those windows. ``docs`` has doc_id,
     text_hash and words."""
-    items = stored(benchmark_items(benchmark), "items")
+    items = benchmark_items(benchmark)
     looked_up = stored(rarest_terms(items, docs), "rarest")
     postings = docs.select("doc_id", "text_hash", "words", F.posexplode("words").alias("position", "term"))
     met = postings.join(sized_broadcast(looked_up), "term").where(_half_window_equal())
@@ -95,7 +95,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     text = F.coalesce(docs[text_col], F.lit(""))
     texts = docs.select(docs[id_col].alias("doc_id"), F.xxhash64(text).alias("text_hash"), words_of(text).alias("words"))
     names = F.sort_array(F.collect_set(F.col("item_id").cast("string")))
-    found = stored(phrase_matches(texts, benchmark), "matches").groupBy(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).agg(
+    found = phrase_matches(texts, benchmark).groupBy(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("n_hit"),
         F.size(names).cast("long").alias("n_items"),
         F.array_join(names, ",").alias("items"),
