@@ -14,6 +14,7 @@ that runs again gives the same sequences.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from dockcast.llm import words
 from dockcast.llm.common import read
-from dockcast.llm.subwords import BLOCK_BYTES, PieceEncoder, tokenizer_file
+from dockcast.llm.subwords import BLOCK_BYTES, PieceEncoder, joined_ids, tokenizer_file
 
 WINDOW = 1024
 END_ID = 0
@@ -121,7 +122,7 @@ def pack(docs: DataFrame, ranks_file: str, window: int = WINDOW, end_id: int = E
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = byte_level_model(ranks_file)
-        encode = PieceEncoder(lambda texts: [np.array(model.encode(x, allowed_special="all"), np.uint32) for x in texts], strip_space=False)
+        encode = PieceEncoder(lambda texts: [array("I", model.encode(x, allowed_special="all")).tobytes() for x in texts], strip_space=False)
         packer, sequence = Packer(window), TaskContext.get().partitionId() << 33
         out: list[tuple] = []
 
@@ -143,9 +144,9 @@ def pack(docs: DataFrame, ranks_file: str, window: int = WINDOW, end_id: int = E
             schema = pa.schema([("doc_id", batch.schema.types[0]), *((n, pa.int64()) for n in ("start", "length", "doc_tokens", "sequence_id", "offset")), ("ids", pa.binary())])
             for start, end in words.blocks(batch.column(1), BLOCK_BYTES):
                 part = batch.slice(start, end - start)
-                known, place, first = encode(part.column(1))
+                tokens, first = joined_ids(*encode(part.column(1)))
                 for i, doc in enumerate(part.column(0).to_pylist()):
-                    ids = np.concatenate([*(known[k] for k in place[first[i] : first[i + 1]].tolist()), np.array([end_id], np.uint32)])
+                    ids = np.append(tokens[first[i] : first[i + 1]], np.uint32(end_id))
                     rest = Piece(doc, 0, ids, len(ids))
                     while len(rest.ids) >= window:
                         whole, rest = rest.cut(window)

@@ -72,3 +72,11 @@ class PieceEncoder:
         results = self.encode([whole[begin[i] : end[i]].decode("utf-8") for i in new])
         self.known.update((keys[i], result) for i, result in zip(new, results, strict=True))
         return [self.known[key] for key in keys], place, first
+
+
+def joined_ids(encoded: list[bytes], place: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts on end, and where each begins, from pieces encoded as 32-bit ids."""
+    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+    ids, begins = np.frombuffer(b"".join(encoded), np.uint32), np.cumsum(sizes) - sizes
+    ends = np.concatenate([[0], np.cumsum(sizes[place])])
+    return ids[np.repeat(begins[place] - ends[:-1], sizes[place]) + np.arange(ends[-1])], ends[first]
