@@ -24,11 +24,14 @@ def next_forecast_slots(latest: DataFrame, n: int = BOARD_SLOTS) -> DataFrame:
     w = Window.orderBy("ts")
     numbered = hours.select("ts", F.row_number().over(w).alias("slot"), F.lag("ts").over(w).alias("prev"))
     changed = F.col("prev").isNull() | (F.to_date("ts") != F.to_date("prev"))
+    text = F.col("ts").cast("string")
+    on_clock = F.lpad(((F.hour("ts") + 11) % 12 + 1).cast("string"), 2, "0")
+    half = F.when(F.hour("ts") < 12, " AM").otherwise(" PM")
     return numbered.select(
         F.col("slot").cast("int").alias("slot"),
         "ts",
-        F.when(changed, F.date_format("ts", "MM/dd")).alias("date_label"),
-        F.date_format("ts", "hh:mm a").alias("time_label"),
+        F.when(changed, F.concat(F.substring(text, 6, 2), F.lit("/"), F.substring(text, 9, 2))).alias("date_label"),
+        F.concat(on_clock, F.substring(text, 14, 3), half).alias("time_label"),
     )
 
 

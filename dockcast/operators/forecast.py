@@ -41,12 +41,12 @@ def flatten_forecast_replies(replies: DataFrame, tz: str = LOCAL_TIMEZONE) -> Da
     entries = docs.select(
         "run_id", "city", F.explode(F.try_variant_get("doc", "$.hourly.data", "array<variant>")).alias("e")
     )
-    ts = epoch_to_local(F.try_variant_get("e", "$.time", "bigint"), tz)
+    ts = epoch_to_local(F.try_variant_get("e", "$.time", "bigint"), tz).cast("string")
     return entries.select(
         "run_id",
         "city",
-        F.date_format(ts, "yyyy-MM-dd").alias("date"),
-        F.date_format(ts, "HH:mm").alias("time"),
+        F.substring(ts, 1, 10).alias("date"),
+        F.substring(ts, 12, 5).alias("time"),
         *[F.try_variant_get("e", f"$.{src}", "double").alias(name) for src, name in REPLY_FIELDS],
     ).where(F.col("date").isNotNull())
 

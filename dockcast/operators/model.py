@@ -14,10 +14,15 @@ from pyspark.ml.classification import LinearSVC, LinearSVCModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from dockcast.config import FEATURE_WIDTH, STATION_SLOTS, WEATHER_FEATURES
 from dockcast.operators.training import VECTOR_WEATHER_ORDER
 from dockcast.schemas import WEATHER_STATS
+from dockcast.sources.tables import read_if_exists
+
+#: Names of the versions of a model store, each added once its files are complete.
+VERSIONS = StructType([StructField("version", StringType())])
 
 
 def fixed_weights() -> tuple[list[float], float]:
@@ -81,7 +86,7 @@ def model_weights(model: LinearSVCModel) -> tuple[list[float], float]:
 
 def new_version(root: str) -> str:
     """A new, never reused version folder under a model store root."""
-    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return f"{root.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
@@ -104,9 +109,18 @@ def save_model(version: str, stats: DataFrame, model: LinearSVCModel | None = No
     spark.createDataFrame([(w, b)], "coefficients array<double>, intercept double").coalesce(1).write.mode(
         "errorifexists"
     ).parquet(f"{version}/weights")
+    root, _, name = version.rpartition("/")
+    spark.createDataFrame([(name,)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{root}/versions")
     return version
 
 
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest version stored whole under a model store root, or None if there is none."""
+    known = read_if_exists(spark, f"{root.rstrip('/')}/versions", VERSIONS)
+    name = known.agg(F.max("version")).first()[0] if known is not None else None
+    return f"{root.rstrip('/')}/{name}" if name else None
+
+
 def load_stats(spark: SparkSession, version: str) -> DataFrame:
     """The stored weather statistics of a model version."""
     return spark.read.schema(WEATHER_STATS).parquet(f"{version}/stats")

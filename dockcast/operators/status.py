@@ -71,13 +71,15 @@ def release_periods(stations: DataFrame) -> DataFrame:
 
 
 def assign_release(df: DataFrame, date_col: str, periods: DataFrame) -> DataFrame:
-    """Adds ``release``: the release whose period holds ``date_col``."""
-    p = F.broadcast(periods.alias("p"))
-    d = F.col(date_col)
-    holds = (F.col("p.after").isNull() | (d > F.col("p.after"))) & (
-        F.col("p.until").isNull() | (d <= F.col("p.until"))
-    )
-    return df.join(p, holds, "left").drop("after", "until")
+    """Adds ``release``: the release whose period holds ``date_col``.
+
+    The periods, one row per release, become a condition on the date, so no join is needed.
+    """
+    release = F.lit(None).cast("string")
+    for p in sorted(periods.collect(), key=lambda p: p["release"], reverse=True):
+        ends = F.lit(True) if p["until"] is None else F.col(date_col) <= F.lit(p["until"])
+        release = F.when(ends & F.col(date_col).isNotNull(), F.lit(p["release"])).otherwise(release)
+    return df.withColumn("release", release)
 
 
 def _zero_share(c: str) -> Column:
@@ -92,8 +94,8 @@ def daily_station_availability(
 
     ``readings`` are all distinct parsed readings (every minute). Each takes the name of its
     station in the release whose period holds its date, or null. Medians are exact unless
-    ``approximate``; the exact median keeps one count per distinct value per group, which
-    stays small because dock counts take few values.
+    ``approximate``; for exact ones, readings are first counted by day, name and both values,
+    which are few, and the medians are taken over those counts.
     """
     periods = release_periods(stations)
     dated = readings.select(
@@ -102,18 +104,26 @@ def daily_station_availability(
     with_release = assign_release(dated, "date", periods)
     names = sized_broadcast(stations.select("station_id", "release", "name"))
     named = with_release.join(names, ["station_id", "release"], "left")
-
-    def med(c: str) -> Column:
-        if approximate:
-            return F.percentile_approx(c, 0.5, APPROX_PERCENTILE_ACCURACY).cast("double")
-        return F.median(c).cast("double")
-
-    return named.groupBy("date", "name").agg(
-        med("bikes_available").alias("bikes_median"),
-        med("docks_available").alias("docks_median"),
-        _zero_share("bikes_available").alias("no_bikes_share"),
-        _zero_share("docks_available").alias("no_docks_share"),
-        F.count(F.lit(1)).alias("samples"),
+    if approximate:
+        return named.groupBy("date", "name").agg(
+            F.percentile_approx("bikes_available", 0.5, APPROX_PERCENTILE_ACCURACY).cast("double").alias("bikes_median"),
+            F.percentile_approx("docks_available", 0.5, APPROX_PERCENTILE_ACCURACY).cast("double").alias("docks_median"),
+            _zero_share("bikes_available").alias("no_bikes_share"),
+            _zero_share("docks_available").alias("no_docks_share"),
+            F.count(F.lit(1)).alias("samples"),
+        )
+
+    def share(c: str) -> Column:
+        known = F.sum(F.when(F.col(c).isNotNull(), F.col("n")))
+        return F.try_divide(F.sum(F.when(F.col(c) == 0, F.col("n")).when(F.col(c).isNotNull(), 0)).cast("double"), known)
+
+    counted = named.groupBy("date", "name", "bikes_available", "docks_available").agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy("date", "name").agg(
+        F.percentile("bikes_available", 0.5, F.col("n")).alias("bikes_median"),
+        F.percentile("docks_available", 0.5, F.col("n")).alias("docks_median"),
+        share("bikes_available").alias("no_bikes_share"),
+        share("docks_available").alias("no_docks_share"),
+        F.sum("n").alias("samples"),
     )
 
 

@@ -125,7 +125,7 @@ def sample_draw(seed: int) -> Column:
         "|",
         F.lit(str(seed)),
         F.col("station_id").cast("string"),
-        F.date_format("ts", "yyyy-MM-dd HH:mm"),
+        F.substring(F.col("ts").cast("string"), 1, 16),
         F.col("bikes_available").cast("string"),
         F.col("docks_available").cast("string"),
     )

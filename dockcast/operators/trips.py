@@ -130,11 +130,11 @@ def zip_match_rate(matched_trips: DataFrame) -> DataFrame:
     ).select("*", (F.col("matched") / F.col("trips")).alias("match_share"))
 
 
-def approx_daily_distinct_zips(matched_trips: DataFrame) -> DataFrame:
-    """Per date: exact trip count and an estimate of distinct non-null rider zips (HyperLogLog++)."""
-    return matched_trips.groupBy("date").agg(
+def approx_daily_distinct_zips(trips: DataFrame) -> DataFrame:
+    """Per start date: exact trip count and an estimate of distinct non-null rider zips (HyperLogLog++)."""
+    return distinct_trips(trips).groupBy(mdy_date("start_date").alias("date")).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.approx_count_distinct("zip", APPROX_DISTINCT_RSD).alias("distinct_zips"),
+        F.approx_count_distinct(clean_zip("zip_code"), APPROX_DISTINCT_RSD).alias("distinct_zips"),
     )
 
 
@@ -184,26 +184,27 @@ def daily_trips_vs_weather(loaded_trips: DataFrame, dimension: DataFrame, weathe
 
 
 def station_daily_usage(trips: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Per station and day: departures and arrivals beside how often the station had no bikes
-    at the top of the hour, to show where empty stations meet demand.
+    """Per station and day: departures and arrivals beside the hours at whose top the station
+    was read, and those when a reading showed no bikes, to show where empty stations meet
+    demand. An hour counts once, however many readings it has.
 
     Both sides are aggregated on (station_id, date) before a full outer join, so the join
     reuses their partitioning and shuffles nothing further; a side with no rows counts 0.
     """
     flow = station_daily_trip_flow(trips).drop("net")
-    avail = (
+    hours = (
         hourly.where(F.col("bikes_available").isNotNull())
-        .groupBy("station_id", F.to_date("ts").alias("date"))
-        .agg(
-            F.count(F.lit(1)).alias("hourly_readings"),
-            F.count(F.when(F.col("bikes_available") == 0, 1)).alias("empty_hours"),
-        )
+        .groupBy("station_id", "ts")
+        .agg(F.max(F.col("bikes_available") == 0).alias("empty"))
+    )
+    avail = hours.groupBy("station_id", F.to_date("ts").alias("date")).agg(
+        F.count(F.lit(1)).alias("hours_read"), F.count_if("empty").alias("empty_hours")
     )
     joined = flow.join(avail, ["station_id", "date"], "full")
-    counts = ["departures", "arrivals", "hourly_readings", "empty_hours"]
+    counts = ["departures", "arrivals", "hours_read", "empty_hours"]
     return joined.select(
         "station_id",
         "date",
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
-        F.try_divide(F.col("empty_hours").cast("double"), F.col("hourly_readings")).alias("empty_share"),
+        F.try_divide(F.col("empty_hours").cast("double"), F.col("hours_read")).alias("empty_share"),
     )

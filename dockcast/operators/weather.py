@@ -43,25 +43,33 @@ def _hourly_data(doc: Column) -> Column:
     return F.try_variant_get(doc, "$.hourly.data", "array<variant>")
 
 
+def _documents(body: Column | str) -> Column:
+    """The JSON values in a body, one for a valid body. The parser ignores what follows a value,
+    so the whole text is parsed as the content of an array."""
+    text = F.col(body) if isinstance(body, str) else body
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+
+
 def doc_problem(body: Column | str = "body") -> Column:
     """Why a document is unusable: ``not_json``, ``no_hourly_data``, or null when usable.
 
-    Usable means a JSON object whose ``hourly.data`` is a non-empty array.
+    Usable means a JSON object whose ``hourly.data`` is a non-empty array. The body is parsed
+    once: its values are bound as the only element of an array, and the reason is made of them.
     """
-    doc = F.try_parse_json(F.col(body) if isinstance(body, str) else body)
-    data = _hourly_data(doc)
-    return F.when(doc.isNull(), F.lit("not_json")).when(
-        data.isNull() | (F.size(data) == 0), F.lit("no_hourly_data")
-    )
+
+    def problem(docs: Column) -> Column:
+        data = _hourly_data(F.get(docs, F.lit(0)))
+        return F.when(docs.isNull() | (F.size(docs) != 1), F.lit("not_json")).when(
+            data.isNull() | (F.size(data) == 0), F.lit("no_hourly_data")
+        )
+
+    return F.get(F.transform(F.array(_documents(body)), problem), F.lit(0))
 
 
 def weather_doc_rejects(docs: DataFrame) -> DataFrame:
     """One row per distinct unusable document path, with the reason."""
-    return (
-        docs.select("path", doc_problem("body").alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .dropDuplicates(["path"])
-    )
+    reasons = F.filter(F.array(doc_problem("body")), lambda reason: reason.isNotNull())
+    return docs.select("path", F.explode(reasons).alias("reason")).dropDuplicates(["path"])
 
 
 def usable_doc_days(docs: DataFrame) -> DataFrame:
@@ -75,7 +83,8 @@ def usable_doc_days(docs: DataFrame) -> DataFrame:
 
 def weather_candidates(docs: DataFrame, tz: str = LOCAL_TIMEZONE) -> DataFrame:
     """Every hourly entry of every usable document, with its epoch and local hour ``ts``."""
-    parsed = docs.select(doc_city("path").alias("city"), F.try_parse_json("body").alias("doc"))
+    bodies = docs.select(doc_city("path").alias("city"), _documents("body").alias("docs"))
+    parsed = bodies.select("city", F.when(F.size("docs") == 1, F.get("docs", F.lit(0))).alias("doc"))
     entries = parsed.select(
         "city",
         F.try_variant_get("doc", "$.latitude", "double").alias("latitude"),
@@ -128,11 +137,11 @@ def daily_weather_extremes(weather: DataFrame) -> DataFrame:
 def weather_csv_rows(weather: DataFrame) -> DataFrame:
     """Hourly weather in the legacy fourteen-column order, with date and time as text."""
     return weather.select(
-        F.date_format("ts", "yyyy-MM-dd").alias("date"),
+        F.substring(F.col("ts").cast("string"), 1, 10).alias("date"),
         "city",
         "latitude",
         "longitude",
-        F.date_format("ts", "HH:mm").alias("time"),
+        F.substring(F.col("ts").cast("string"), 12, 5).alias("time"),
         "summary",
         "precip_intensity",
         "precip_probability",

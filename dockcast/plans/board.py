@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from dockcast.operators import board as ops
 from dockcast.plans.common import out_dir
 from dockcast.plans.scoring import publish_latest_predictions
+from dockcast.plans.training import fixed_model
 
 
 def _latest(spark: SparkSession, tables_dir: str, job: str, out: str | None) -> DataFrame:
-    return publish_latest_predictions(spark, tables_dir, out_dir(spark, tables_dir, job, out))
+    target = out_dir(spark, tables_dir, job, out)
+    return publish_latest_predictions(spark, tables_dir, target, fixed_model(spark, tables_dir, out))
 
 
 def next_forecast_slots(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -7,18 +7,13 @@ from pyspark.sql import functions as F
 
 from dockcast.operators import forecast as ops
 from dockcast.operators import model as model_ops
+from dockcast.operators.joins import sized_broadcast
 from dockcast.plans.common import dimension, landing, out_dir, weather
-from dockcast.plans.training import training_table, train_model
+from dockcast.plans.training import fixed_model, trained_model
 from dockcast.schemas import PREDICTIONS
 from dockcast.sources.tables import publish_json, write_partitions
 
 
-def fixed_weight_model(spark: SparkSession, tables_dir: str, work: str) -> str:
-    """Stores the training statistics with the fixed weights; returns the version path."""
-    _, stats = training_table(spark, tables_dir, work)
-    return model_ops.save_model(model_ops.new_version(f"{work}/models"), stats, weights=model_ops.fixed_weights())
-
-
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Stored predictions (partitioned by run_id)."""
     return spark.read.schema(PREDICTIONS).parquet(path).select(*PREDICTIONS.fieldNames())
@@ -57,7 +52,7 @@ def score_forecast_run(
     """Scores one forecast run (default: the newest), stores its predictions replacing only
     that run, and publishes them as the latest export unless the run has no rows."""
     target = out_dir(spark, tables_dir, "score_forecast_run", out)
-    version = model_version or fixed_weight_model(spark, tables_dir, target)
+    version = model_version or fixed_model(spark, tables_dir, out)
     forecasts = landing(spark, tables_dir, "forecast_rows")
     if run_id is None:
         run_id = forecasts.agg(F.max("run_id")).first()[0]
@@ -72,7 +67,7 @@ def score_all_forecast_runs(
 ) -> DataFrame:
     """Scores every forecast run into predictions stored partitioned by run."""
     target = out_dir(spark, tables_dir, "score_all_forecast_runs", out)
-    version = model_version or fixed_weight_model(spark, tables_dir, target)
+    version = model_version or fixed_model(spark, tables_dir, out)
     score_runs(spark, tables_dir, landing(spark, tables_dir, "forecast_rows"), version, f"{target}/predictions")
     return read_predictions(spark, f"{target}/predictions")
 
@@ -87,17 +82,26 @@ def publish_latest(predictions: DataFrame, export_path: str) -> DataFrame:
     return read_export(spark, export_path)
 
 
-def publish_latest_predictions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Scores all runs and publishes the newest run as the latest-predictions export."""
+def publish_latest_predictions(
+    spark: SparkSession, tables_dir: str, out: str | None = None, model_version: str | None = None
+) -> DataFrame:
+    """Scores the newest run that has a city with stations and publishes it as the
+    latest-predictions export; older runs are not scored again."""
     target = out_dir(spark, tables_dir, "publish_latest_predictions", out)
-    stored = score_all_forecast_runs(spark, tables_dir, target)
-    return publish_latest(stored, f"{target}/latest")
+    version = model_version or fixed_model(spark, tables_dir, out)
+    forecasts = landing(spark, tables_dir, "forecast_rows")
+    cities = sized_broadcast(dimension(spark, tables_dir).select("city").distinct())
+    newest = forecasts.join(cities, "city", "left_semi").agg(F.max("run_id")).first()[0]
+    newest_rows = forecasts.where(F.col("run_id") == F.lit(newest))
+    score_runs(spark, tables_dir, newest_rows, version, f"{target}/predictions")
+    scored = read_predictions(spark, f"{target}/predictions").where(F.col("run_id") == F.lit(newest))
+    return publish_latest(scored, f"{target}/latest")
 
 
 def score_forecast_with_trained_model(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Scores every forecast run with the model and statistics saved by training."""
     target = out_dir(spark, tables_dir, "score_forecast_with_trained_model", out)
-    version, _ = train_model(spark, tables_dir, target)
+    version = trained_model(spark, tables_dir, out)
     score_runs(
         spark, tables_dir, landing(spark, tables_dir, "forecast_rows"), version, f"{target}/predictions", trained=True
     )
@@ -107,7 +111,8 @@ def score_forecast_with_trained_model(spark: SparkSession, tables_dir: str, out:
 def predicted_shortage_summary(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per run and city, how many station-hours are expected to have no bikes."""
     target = out_dir(spark, tables_dir, "predicted_shortage_summary", out)
-    return ops.predicted_shortage_summary(score_all_forecast_runs(spark, tables_dir, target))
+    version = fixed_model(spark, tables_dir, out)
+    return ops.predicted_shortage_summary(score_all_forecast_runs(spark, tables_dir, target, version))
 
 
 def forecast_run_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:

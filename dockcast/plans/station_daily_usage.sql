@@ -19,12 +19,12 @@ moves AS (
 ),
 flow AS (SELECT station_id, date, sum(dep) AS departures, sum(arr) AS arrivals FROM moves GROUP BY ALL),
 avail AS (
-  SELECT station_id, CAST(ts AS DATE) AS date, count(*) AS hourly_readings,
-         count(*) FILTER (WHERE bikes_available = 0) AS empty_hours
+  SELECT station_id, CAST(ts AS DATE) AS date, count(DISTINCT ts) AS hours_read,
+         count(DISTINCT ts) FILTER (WHERE bikes_available = 0) AS empty_hours
   FROM hourly WHERE bikes_available IS NOT NULL GROUP BY ALL
 )
 SELECT coalesce(f.station_id, a.station_id) AS station_id, coalesce(f.date, a.date) AS date,
        CAST(coalesce(f.departures, 0) AS BIGINT) AS departures, CAST(coalesce(f.arrivals, 0) AS BIGINT) AS arrivals,
-       CAST(coalesce(a.hourly_readings, 0) AS BIGINT) AS hourly_readings, CAST(coalesce(a.empty_hours, 0) AS BIGINT) AS empty_hours,
-       CASE WHEN coalesce(a.hourly_readings, 0) = 0 THEN NULL ELSE a.empty_hours / a.hourly_readings END AS empty_share
+       CAST(coalesce(a.hours_read, 0) AS BIGINT) AS hours_read, CAST(coalesce(a.empty_hours, 0) AS BIGINT) AS empty_hours,
+       CASE WHEN coalesce(a.hours_read, 0) = 0 THEN NULL ELSE a.empty_hours / a.hours_read END AS empty_share
 FROM flow f FULL OUTER JOIN avail a ON a.station_id = f.station_id AND a.date = f.date

@@ -22,9 +22,10 @@ def joined_table(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
 
 
 def training_table(spark: SparkSession, tables_dir: str, work: str) -> tuple[DataFrame, DataFrame]:
-    """(training rows, statistics) for the landing tables in ``tables_dir``."""
+    """(training rows, statistics) for the landing tables in ``tables_dir``. The statistics are
+    computed once and stored, so training rows and saved models use the same values."""
     joined = joined_table(spark, tables_dir, work)
-    stats = ops.weather_normalization_stats(joined)
+    stats = write_table(ops.weather_normalization_stats(joined), f"{work}/stats")
     return ops.training_rows(joined, stats), stats
 
 
@@ -40,12 +41,26 @@ def build_training_table(spark: SparkSession, tables_dir: str, out: str | None =
 def weather_normalization_stats(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Computes the weather statistics, stores them with the fixed-weight model version
     that uses them, and returns the stored row."""
-    target = out_dir(spark, tables_dir, "weather_normalization_stats", out)
-    _, stats = training_table(spark, tables_dir, target)
-    version = model_ops.save_model(
-        model_ops.new_version(f"{target}/models"), stats, weights=model_ops.fixed_weights()
-    )
-    return model_ops.load_stats(spark, version)
+    return model_ops.load_stats(spark, save_fixed_model(spark, tables_dir, out))
+
+
+def save_fixed_model(spark: SparkSession, tables_dir: str, out: str | None = None) -> str:
+    """Stores new training statistics with the fixed weights; returns the version."""
+    store = out_dir(spark, tables_dir, "fixed_models", out)
+    _, stats = training_table(spark, tables_dir, store)
+    return model_ops.save_model(model_ops.new_version(f"{store}/fixed"), stats, weights=model_ops.fixed_weights())
+
+
+def fixed_model(spark: SparkSession, tables_dir: str, out: str | None = None) -> str:
+    """The newest stored version with the fixed weights; one is made only if there is none."""
+    store = out_dir(spark, tables_dir, "fixed_models", out)
+    return model_ops.latest_version(spark, f"{store}/fixed") or save_fixed_model(spark, tables_dir, out)
+
+
+def trained_model(spark: SparkSession, tables_dir: str, out: str | None = None) -> str:
+    """The newest version that training saved; the classifier is trained only if there is none."""
+    store = out_dir(spark, tables_dir, "train_no_bikes_model", out)
+    return model_ops.latest_version(spark, f"{store}/models") or train_model(spark, tables_dir, out)[0]
 
 
 def class_balance(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -120,13 +135,13 @@ def train_no_bikes_model(spark: SparkSession, tables_dir: str, out: str | None =
 
 
 def model_store_roundtrip(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Trains and saves a model with its statistics, loads both back and checks them.
+    """Loads the saved model with its statistics, training one only if none exists, and checks them.
 
     One row: the version, the reloaded intercept and weight count, the reloaded statistics,
     and how many sampled rows the reloaded model and the stored weights score differently.
     """
-    target = out_dir(spark, tables_dir, "model_store_roundtrip", out)
-    version, _ = train_model(spark, tables_dir, target)
+    target = out_dir(spark, tables_dir, "train_no_bikes_model", out)
+    version = trained_model(spark, tables_dir, out)
     reloaded = model_ops.load_model(version)
     weights, intercept = model_ops.load_weights(spark, version)
     features = spark.read.parquet(f"{target}/features")

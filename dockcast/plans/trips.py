@@ -55,7 +55,7 @@ def zip_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_daily_distinct_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct rider zips per day."""
-    return ops.approx_daily_distinct_zips(_matched(spark, tables_dir))
+    return ops.approx_daily_distinct_zips(_trips(spark, tables_dir))
 
 
 def station_daily_trip_flow(spark: SparkSession, tables_dir: str) -> DataFrame:

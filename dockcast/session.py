@@ -34,7 +34,8 @@ def job_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
     instead of adding to it, and streams resume from their checkpoints. The library version
     is part of the path, so a version that stores its tables differently starts afresh.
     """
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    place = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    tag = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/dockcast/v{__version__}/{tag}/{job}"
 
 

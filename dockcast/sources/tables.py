@@ -7,6 +7,7 @@ files rather than from the lineage that produced them.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -82,3 +83,13 @@ def publish_json(df: DataFrame, path: str) -> bool:
         return False
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
     return True
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The table at ``path`` read with ``schema``, or None when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise

@@ -13,7 +13,8 @@ from dockcast.plans.scoring import publish_latest, read_predictions, score_runs
 from dockcast.plans.training import training_table
 from dockcast.schemas import FORECAST_ROWS, PREDICTIONS, WEATHER_STATS
 from dockcast.sources.landing import stream_landing
-from dockcast.streaming.common import read_if_exists, run, write_batch
+from dockcast.sources.tables import read_if_exists
+from dockcast.streaming.common import run, write_batch
 
 STORED_FORECASTS = StructType([*FORECAST_ROWS.fields, StructField("batch_id", LongType())])
 

@@ -11,7 +11,8 @@ from dockcast.operators.status import READING_KEY
 from dockcast.plans.common import out_dir
 from dockcast.schemas import STATUS_READINGS
 from dockcast.sources.landing import stream_landing
-from dockcast.streaming.common import read_if_exists, run, write_batch
+from dockcast.sources.tables import read_if_exists
+from dockcast.streaming.common import run, write_batch
 
 # Stored hourly status: the table's columns plus the reading time to the second (which
 # tells a repeat from a second reading in the same minute) and the partition columns.

@@ -10,7 +10,8 @@ from dockcast.operators.weather import load_weather_history, weather_doc_rejects
 from dockcast.plans.common import out_dir
 from dockcast.schemas import HOURLY_WEATHER
 from dockcast.sources.landing import stream_landing
-from dockcast.streaming.common import read_if_exists, run, write_batch
+from dockcast.sources.tables import read_if_exists
+from dockcast.streaming.common import run, write_batch
 
 STORED_WEATHER = StructType([*HOURLY_WEATHER.fields, StructField("batch_id", LongType())])
 STORED_REJECTS = StructType(
