@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from dockcast.session import shared_dir
 
 
+#: Rows that go to Python at once; texts may be long, so fewer than for tables of numbers.
+BATCH_ROWS = 1000
+
+
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table by name. The session's Arrow batches are kept small enough for long texts."""
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= BATCH_ROWS:
+        spark.conf.set(rows, BATCH_ROWS)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
