@@ -35,20 +35,25 @@ def flatten_forecast_replies(replies: DataFrame, tz: str = LOCAL_TIMEZONE) -> Da
 
     ``body`` is a forecast reply: a JSON object whose ``hourly.data`` entries carry an epoch
     ``time`` and the six measures. Hours are local wall-clock time in ``tz``; an absent
-    measure is null.
+    measure is null. Where a local hour occurs twice, the earlier entry stands for it, and
+    replies that are delivered twice count once.
     """
     docs = replies.select("run_id", "city", F.try_parse_json("body").alias("doc"))
     entries = docs.select(
         "run_id", "city", F.explode(F.try_variant_get("doc", "$.hourly.data", "array<variant>")).alias("e")
     )
-    ts = epoch_to_local(F.try_variant_get("e", "$.time", "bigint"), tz).cast("string")
-    return entries.select(
+    epoch = F.try_variant_get("e", "$.time", "bigint")
+    measures = [F.try_variant_get("e", f"$.{src}", "double").alias(name) for src, name in REPLY_FIELDS]
+    hours = entries.select("run_id", "city", epoch_to_local(epoch, tz).alias("ts"), F.struct(epoch.alias("epoch"), *measures).alias("e"))
+    first = hours.where(F.col("ts").isNotNull()).groupBy("run_id", "city", "ts").agg(F.min("e").alias("e"))
+    text = F.col("ts").cast("string")
+    return first.select(
         "run_id",
         "city",
-        F.substring(ts, 1, 10).alias("date"),
-        F.substring(ts, 12, 5).alias("time"),
-        *[F.try_variant_get("e", f"$.{src}", "double").alias(name) for src, name in REPLY_FIELDS],
-    ).where(F.col("date").isNotNull())
+        F.substring(text, 1, 10).alias("date"),
+        F.substring(text, 12, 5).alias("time"),
+        *[f"e.{name}" for _, name in REPLY_FIELDS],
+    )
 
 
 def forecast_run_completeness(forecast_rows: DataFrame, locations: DataFrame, hours: int = 48) -> DataFrame:

@@ -62,6 +62,12 @@ FORECAST_ROWS = _schema(
     ("wind_speed", DoubleType()),
 )
 
+FORECAST_REPLIES = _schema(
+    ("run_id", StringType()),
+    ("city", StringType()),
+    ("body", StringType()),
+)
+
 TRIPS = _schema(
     ("trip_id", LongType()),
     ("duration", LongType()),
@@ -98,6 +104,7 @@ LANDING = {
     "status_readings": STATUS_READINGS,
     "weather_docs": WEATHER_DOCS,
     "forecast_rows": FORECAST_ROWS,
+    "forecast_replies": FORECAST_REPLIES,
     "trips": TRIPS,
     "daily_weather": DAILY_WEATHER,
 }
