@@ -19,7 +19,7 @@ from dockcast.llm import words
 #: Texts are encoded in blocks of about so many bytes, whatever their number.
 BLOCK_BYTES = 2 << 20
 #: Distinct pieces whose tokens a task remembers; beyond that it starts afresh.
-CACHE_PIECES = 1_000_000
+CACHE_PIECES = 250_000
 _SPACE = 0x20
 #: Bytes that may belong to white space or to the sentencepiece space sign: no cut beside them.
 _NOT_BEFORE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E), 0x81])
