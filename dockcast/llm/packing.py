@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from dockcast.llm import words
 from dockcast.llm.common import read
-from dockcast.llm.subwords import BLOCK_BYTES, PieceEncoder, joined_ids, tokenizer_file
+from dockcast.llm.subwords import PieceEncoder, joined_ids, tokenizer_file
 
 WINDOW = 1024
 END_ID = 0
@@ -142,7 +142,7 @@ def pack(docs: DataFrame, ranks_file: str, window: int = WINDOW, end_id: int = E
         schema = None
         for batch in batches:
             schema = pa.schema([("doc_id", batch.schema.types[0]), *((n, pa.int64()) for n in ("start", "length", "doc_tokens", "sequence_id", "offset")), ("ids", pa.binary())])
-            for start, end in words.blocks(batch.column(1), BLOCK_BYTES):
+            for start, end in words.blocks(batch.column(1)):
                 part = batch.slice(start, end - start)
                 tokens, first = joined_ids(*encode(part.column(1)))
                 for i, doc in enumerate(part.column(0).to_pylist()):

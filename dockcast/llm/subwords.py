@@ -16,8 +16,6 @@ import pyarrow as pa
 
 from dockcast.llm import words
 
-#: Texts are encoded in blocks of about so many bytes, whatever their number.
-BLOCK_BYTES = 2 << 20
 #: Distinct pieces whose tokens a task remembers; beyond that it starts afresh.
 CACHE_PIECES = 250_000
 _SPACE = 0x20

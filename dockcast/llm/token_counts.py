@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.llm import words
 from dockcast.llm.common import read
-from dockcast.llm.subwords import BLOCK_BYTES, PieceEncoder, tokenizer_file
+from dockcast.llm.subwords import PieceEncoder, tokenizer_file
 
 TOKEN_LIMIT = 4096
 
@@ -32,7 +32,7 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = TOKEN_LIMIT, id_
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         encode = PieceEncoder(lambda texts: [len(x) for x in model.encode(texts, num_threads=1)], strip_space=True)
         for batch in batches:
-            for start, end in words.blocks(batch.column(1), BLOCK_BYTES):
+            for start, end in words.blocks(batch.column(1)):
                 part = batch.slice(start, end - start)
                 lengths, place, first = encode(part.column(1))
                 sums = np.zeros(len(place) + 1, np.int64)
