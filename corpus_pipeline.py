@@ -20,9 +20,11 @@ from dockcast.llm.secrets import mask_secrets
 from dockcast.llm.subwords import tokenizer_file
 from dockcast.operators.joins import sized_broadcast
 
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leaves out documents that the quality classifier, trained on all labels, rejects."""
-    return keep_good(docs, fit(describe(docs), read(spark, tables_dir, "labels")))
+    described = stored(describe(docs), "statistics")
+    return keep_good(docs, fit(described, read(spark, tables_dir, "labels")))
 
 
 def _without(docs: DataFrame, reject: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
