@@ -10,8 +10,9 @@ from dockcast.operators import model as model_ops
 from dockcast.operators.joins import sized_broadcast
 from dockcast.plans.common import dimension, landing, out_dir, weather
 from dockcast.plans.training import fixed_model, trained_model
-from dockcast.schemas import PREDICTIONS
-from dockcast.sources.tables import publish_json, write_partitions
+from dockcast.schemas import FORECAST_ROWS, PREDICTIONS
+from dockcast.sources.files import read_forecast_csv, write_forecast_csv
+from dockcast.sources.tables import publish_json, write_partitions, write_table
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
@@ -125,3 +126,15 @@ def forecast_run_completeness(spark: SparkSession, tables_dir: str) -> DataFrame
 def forecast_error_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast accuracy against observed hourly weather by hours ahead."""
     return ops.forecast_error_by_lead(landing(spark, tables_dir, "forecast_rows"), weather(spark, tables_dir))
+
+
+def export_forecast_csv(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Hands over each forecast run as a headerless CSV named after the run, so that scoring can pick
+    a run by its name; returns the runs as read back. Repeated rows are written once."""
+    target = out_dir(spark, tables_dir, "export_forecast_csv", out)
+    rows = landing(spark, tables_dir, "forecast_rows").distinct()
+    by_run = write_table(rows.repartition("run_id"), f"{target}/by_run", partition_by=["run_id"])
+    run_ids = write_forecast_csv(by_run, f"{target}/runs")
+    if not run_ids:
+        return spark.createDataFrame([], FORECAST_ROWS)
+    return read_forecast_csv(spark, f"{target}/runs", *run_ids)

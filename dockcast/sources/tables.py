@@ -45,32 +45,25 @@ def write_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     )
 
 
+#: Layout of exports: fields are quoted where needed, a quote inside a field is doubled, and white
+#: space is part of a text.
+_CSV = {"quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WRITE_CSV = {**_CSV, "nullValue": "", "emptyValue": '""'}
+#: The null value is a character that no text holds, so that only a field without quotes is null.
+_READ_CSV = {**_CSV, "nullValue": "\0", "emptyValue": "", "multiLine": True}
+
+
 def export_csv(df: DataFrame, path: str, header: bool) -> None:
-    """Overwrites a CSV export. Fields holding the delimiter or a quote are quoted, a quote
-    inside a field is doubled, and a null is an empty field."""
-    (
-        df.write.mode("overwrite")
-        .option("header", header)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .csv(path)
-    )
+    """Overwrites a CSV export. A text that holds the delimiter, a quote or a line break is quoted, an
+    empty text is a pair of quotes and a null is an empty field."""
+    df.write.mode("overwrite").options(**_WRITE_CSV).option("header", header).csv(path)
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: StructType, header: bool) -> DataFrame:
-    """Reads an export written by ``export_csv`` back with its schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", header)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+def read_csv_export(
+    spark: SparkSession, path: str | list[str], schema: StructType, header: bool, mode: str = "FAILFAST"
+) -> DataFrame:
+    """Reads exports written by ``export_csv`` back with their schema, every text unchanged."""
+    return spark.read.schema(schema).options(**_READ_CSV).option("header", header).option("mode", mode).csv(path)
 
 
 def publish_json(df: DataFrame, path: str) -> bool:

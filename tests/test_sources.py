@@ -46,15 +46,17 @@ def test_weather_csv_round_trip_keeps_commas_and_nulls(spark, small_dir, scratch
     assert cleaning.complete_weather(back).count() == back.count()
 
 
-def test_forecast_csv_round_trip(spark, scratch):
-    df = spark.createDataFrame([("r1", "San_Jose", "2016-04-20", "09:00", 61.5, 0.62, 9.5, 1016.0, 0.0, None)],
-                               "run_id string, " + FORECAST_CSV.simpleString()[7:-1].replace(":", " "))
-    files.write_forecast_csv(df, f"{scratch}/fc")
-    os.rename(f"{scratch}/fc/run_id=r1", f"{scratch}/fc_r1")
-    csv = [f for f in os.listdir(f"{scratch}/fc_r1") if f.endswith(".csv")][0]
-    os.rename(f"{scratch}/fc_r1/{csv}", f"{scratch}/r1.csv")
-    back = files.read_forecast_csv(spark, scratch, "r1").first()
-    assert back["run_id"] == "r1" and back["pressure"] == 1016.0 and back["wind_speed"] is None
+def test_forecast_csv_is_read_by_the_name_of_the_run(spark, scratch):
+    schema = "run_id string, " + FORECAST_CSV.simpleString()[7:-1].replace(":", " ")
+    rows = [("r1", "San_Jose", "2016-04-20", "09:00", 61.5, 0.62, 9.5, 1016.0, 0.0, None),
+            ("r2", " Palo, \"Alto\"\n", "2016-04-20", "", None, 0.62, 9.5, 1016.0, 0.0, 2.0)]
+    assert files.write_forecast_csv(spark.createDataFrame(rows, schema), f"{scratch}/fc") == ["r1", "r2"]
+    assert files.read_forecast_csv(spark, f"{scratch}/fc", "r1").collect() == rows[:1]
+    again = [("r1", "San_Jose", "2016-04-20", "10:00", 60.0, 0.62, 9.5, 1016.0, 0.0, 1.0)]
+    files.write_forecast_csv(spark.createDataFrame(again, schema), f"{scratch}/fc")
+    assert sorted(files.read_forecast_csv(spark, f"{scratch}/fc", "r1", "r2").collect()) == [again[0], rows[1]]
+    write_text(f"{scratch}/r3.csv", "San_Jose,2016-04-20,09:00,61.5,0.62,9.5,1016.0,0.0,\n")
+    assert files.read_forecast_csv(spark, scratch, "r3").first()["run_id"] == "r3"
 
 
 def test_weather_json_folder(spark, scratch):
@@ -75,6 +77,15 @@ def test_export_csv_with_header_and_table_round_trip(spark, scratch):
     assert normalised(write_table(df, f"{scratch}/t").collect()) == normalised(df.collect())
 
 
+def test_csv_exports_keep_texts_unchanged(spark, scratch):
+    texts = [" a ", "", None, "a,b", 'say "hi"', '"', "x\ny", "x\r\ny", "x\ry", "back\\", "\t", "  ", ","]
+    rows = [(k, text, None if k % 2 else 0.5, text) for k, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "id int, first string, x double, last string")
+    for header in (True, False):
+        export_csv(df, f"{scratch}/{header}", header)
+        assert sorted(read_csv_export(spark, f"{scratch}/{header}", df.schema, header).collect(), key=lambda r: r["id"]) == rows
+
+
 def test_cleaning_helpers(spark):
     a = spark.createDataFrame([(1, "x"), (None, None)], "id int, name string")
     b = spark.createDataFrame([(2, 5)], "id int, docks int")
