@@ -100,53 +100,31 @@ def _version_key() -> Column:
     return F.struct(*STATION_COLUMNS)
 
 
-def station_version_history(stations: DataFrame) -> DataFrame:
-    """Dated station versions: maximal runs of consecutive listed releases with equal attributes.
-
-    A station that changes and later changes back has three versions; a station's versions
-    never overlap and together cover all its listed releases.
-    """
-    w = Window.partitionBy("station_id").orderBy("release")
-    starts = stations.select(
-        "*",
-        F.when(_differs(_version_key(), F.lag(_version_key()).over(w)), 1).otherwise(0).alias("_start"),
+def opened_versions(versions: DataFrame, release_rows: DataFrame) -> DataFrame:
+    """The versions that a release opens: its stations that are new or differ from the newest of
+    ``versions``, which holds those of earlier releases. Equal nulls are no difference."""
+    newest = versions.groupBy("station_id").agg(
+        F.max_by(_version_key(), F.col("first_release")).alias("before"), F.lit(True).alias("known")
     )
-    numbered = starts.select("*", F.sum("_start").over(w).alias("_version"))
-    return numbered.groupBy("station_id", "_version").agg(
-        F.min("release").alias("first_release"),
-        F.max("release").alias("last_release"),
-        *[F.first(c).alias(c) for c in STATION_COLUMNS],
-    ).select("station_id", "first_release", "last_release", *STATION_COLUMNS)
-
-
-def merge_release_into_history(current: DataFrame, release_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Applies one newer release to a stored history; returns (current versions, closed versions).
-
-    ``current`` holds the newest version of every station seen so far; ``release_rows`` are
-    the loaded stations of a release newer than any in ``current``. A station listed again
-    unchanged extends its version to the new release; a changed station closes its version
-    and opens a new one; a new station opens one; a station not listed keeps its version
-    open, since versions run over a station's own listed releases. Versions closed earlier
-    are not read or rewritten, so a history kept as a small current table plus an
-    append-only closed table grows by one closed partition per release.
-    """
-    cols = ["first_release", "last_release", *STATION_COLUMNS]
-    new = release_rows.select(
-        "station_id",
-        F.col("release").alias("first_release"),
-        F.col("release").alias("last_release"),
-        *STATION_COLUMNS,
+    compared = release_rows.join(newest, "station_id", "left")
+    changed = F.col("known").isNull() | _differs(_version_key(), F.col("before"))
+    return compared.where(changed).select("station_id", F.col("release").alias("first_release"), *STATION_COLUMNS)
+
+
+def dated_versions(versions: DataFrame, listed: DataFrame) -> DataFrame:
+    """``versions`` with ``last_release``, the last release that listed the station before its next
+    version. ``listed`` holds the stations of every merged release; a version of a release that is
+    not among them counts as never written."""
+    opened = versions.select("station_id", "first_release", F.lit(True).alias("opened"))
+    listings = listed.select("station_id", F.col("release").alias("first_release")).join(
+        opened, ["station_id", "first_release"], "left"
     )
-    joined = current.alias("o").join(new.alias("n"), "station_id", "full")
-    has_old = F.col("o.first_release").isNotNull()
-    has_new = F.col("n.first_release").isNotNull()
-    same = has_old & has_new & F.struct(*[F.col(f"o.{c}") for c in STATION_COLUMNS]).eqNullSafe(
-        F.struct(*[F.col(f"n.{c}") for c in STATION_COLUMNS])
+    w = Window.partitionBy("station_id").orderBy("first_release")
+    opens = F.when(F.col("opened"), F.col("first_release"))
+    placed = listings.select(
+        "station_id", F.col("first_release").alias("release"), F.last(opens, ignorenulls=True).over(w).alias("first_release")
     )
-    extended = joined.where(same).select(
-        "station_id", "o.first_release", "n.last_release", *[f"o.{c}" for c in STATION_COLUMNS]
+    ends = placed.groupBy("station_id", "first_release").agg(F.max("release").alias("last_release"))
+    return versions.join(ends, ["station_id", "first_release"]).select(
+        "station_id", "first_release", "last_release", *STATION_COLUMNS
     )
-    untouched = joined.where(has_old & ~has_new).select("station_id", *[f"o.{c}" for c in cols])
-    opened = joined.where(has_new & ~same).select("station_id", *[f"n.{c}" for c in cols])
-    closed = joined.where(has_old & has_new & ~same).select("station_id", *[f"o.{c}" for c in cols])
-    return extended.unionByName(untouched).unionByName(opened), closed

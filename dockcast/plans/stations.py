@@ -10,14 +10,13 @@ from dockcast.operators import stations as ops
 from dockcast.plans.common import landing, out_dir
 from dockcast.plans.common import stations as loaded_stations
 from dockcast.schemas import STATIONS
-from dockcast.sources.tables import write_partitions, write_table
+from dockcast.sources.tables import read_if_exists, write_table
 
-# Stored station history: one row per version; closed versions also carry the release that closed them.
-HISTORY = StructType(
-    [STATIONS["station_id"], StructField("first_release", StringType()), StructField("last_release", StringType())]
-    + [STATIONS[c] for c in ops.STATION_COLUMNS]
+# Stored station history: the versions by the release that opened them, and the stations each release lists.
+VERSIONS = StructType(
+    [STATIONS["station_id"], StructField("first_release", StringType())] + [STATIONS[c] for c in ops.STATION_COLUMNS]
 )
-CLOSED = StructType([*HISTORY.fields, StructField("closed_in", StringType())])
+LISTED = StructType([STATIONS["station_id"], STATIONS["release"]])
 
 
 def load_station_snapshots(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -47,43 +46,34 @@ def station_release_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.station_release_changes(loaded_stations(spark, tables_dir))
 
 
-def update_station_history(spark: SparkSession, history_path: str, release_rows: DataFrame, first: bool) -> None:
-    """Merges one release, newer than any stored, into the history at ``history_path``.
+def merge_release(spark: SparkSession, history_path: str, release: str, release_rows: DataFrame) -> None:
+    """Adds one release to the history at ``history_path``.
 
-    The history is a ``current`` table (the newest version of each station, one row per
-    station, rewritten per release) and a ``closed`` table partitioned by the release that
-    closed each version. A merge writes only the new ``closed_in`` partition; closed
-    versions already stored are never rewritten. The first release starts a new history.
+    Only the release's own folders are written: first the versions it opens, then the stations it
+    lists. Until the second is there the release counts as not merged, so a failed write leaves the
+    history as it was.
     """
-    current_path, closed_path = f"{history_path}/current", f"{history_path}/closed"
-    if first:
-        write_table(ops.station_version_history(release_rows), current_path)
-        empty = spark.createDataFrame([], CLOSED)
-        write_table(empty, closed_path, partition_by=["closed_in"])
-        return
-    current = spark.read.schema(HISTORY).parquet(current_path)
-    release = release_rows.select(F.max("release")).scalar()
-    updated, closed = ops.merge_release_into_history(current, release_rows)
-    write_partitions(closed.select("*", release.alias("closed_in")), closed_path, "closed_in")
-    write_table(updated.checkpoint(), current_path)
-
-
-def read_station_history(spark: SparkSession, history_path: str) -> DataFrame:
-    """All versions of a stored history: closed ones and the current ones."""
-    closed = spark.read.schema(CLOSED).parquet(f"{history_path}/closed").drop("closed_in")
-    current = spark.read.schema(HISTORY).parquet(f"{history_path}/current")
-    return closed.unionByName(current).select(*HISTORY.fieldNames())
+    stored = read_if_exists(spark, f"{history_path}/versions", VERSIONS)
+    before = spark.createDataFrame([], VERSIONS) if stored is None else stored.where(F.col("first_release") < release)
+    opened = ops.opened_versions(before, release_rows).drop("first_release")
+    write_table(opened, f"{history_path}/versions/first_release={release}")
+    write_table(release_rows.select("station_id"), f"{history_path}/listed/release={release}")
 
 
 def station_version_history(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Dated station versions, built by merging the releases into a stored history in order.
+    """Dated station versions, from a stored history to which only new releases are added.
 
-    The release labels (one per delivered release) are the only values taken to the driver.
+    A release is merged once; if one arrives that is older than a merged one, it and all later ones
+    are merged again. The release labels are the only values taken to the driver.
     """
-    target = out_dir(spark, tables_dir, "station_version_history", out)
-    history_path = f"{target}/history"
-    stations = loaded_stations(spark, tables_dir).checkpoint()
-    releases = [r[0] for r in stations.select("release").distinct().orderBy("release").collect()]
-    for i, release in enumerate(releases):
-        update_station_history(spark, history_path, stations.where(F.col("release") == release), first=i == 0)
-    return read_station_history(spark, history_path)
+    history_path = f"{out_dir(spark, tables_dir, 'station_version_history', out)}/history"
+    stations = loaded_stations(spark, tables_dir)
+    releases = {r[0] for r in stations.select("release").distinct().collect()}
+    listed = read_if_exists(spark, f"{history_path}/listed", LISTED)
+    new = releases - ({r[0] for r in listed.select("release").distinct().collect()} if listed is not None else set())
+    for release in sorted(r for r in releases if new and r >= min(new)):
+        merge_release(spark, history_path, release, stations.where(F.col("release") == release))
+    versions, listed = (read_if_exists(spark, f"{history_path}/{t}", schema) for t, schema in (("versions", VERSIONS), ("listed", LISTED)))
+    if versions is None or listed is None:
+        versions, listed = spark.createDataFrame([], VERSIONS), spark.createDataFrame([], LISTED)
+    return ops.dated_versions(versions, listed)
