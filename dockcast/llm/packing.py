@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from dockcast.llm import words
 from dockcast.llm.common import read
-from dockcast.llm.subwords import PieceEncoder, joined_ids, tokenizer_file
+from dockcast.llm.subwords import PieceEncoder, tokenizer_file
 
 WINDOW = 1024
 END_ID = 0
@@ -122,7 +122,7 @@ def pack(docs: DataFrame, ranks_file: str, window: int = WINDOW, end_id: int = E
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = byte_level_model(ranks_file)
-        encode = PieceEncoder(lambda texts: [array("I", model.encode(x, allowed_special="all")).tobytes() for x in texts], strip_space=False)
+        encoder = PieceEncoder(lambda texts: [array("I", model.encode(x, allowed_special="all")).tobytes() for x in texts], strip_space=False)
         packer, sequence = Packer(window), TaskContext.get().partitionId() << 33
         out: list[tuple] = []
 
@@ -144,7 +144,7 @@ def pack(docs: DataFrame, ranks_file: str, window: int = WINDOW, end_id: int = E
             schema = pa.schema([("doc_id", batch.schema.types[0]), *((n, pa.int64()) for n in ("start", "length", "doc_tokens", "sequence_id", "offset")), ("ids", pa.binary())])
             for start, end in words.blocks(batch.column(1)):
                 part = batch.slice(start, end - start)
-                tokens, first = joined_ids(*encode(part.column(1)))
+                tokens, first = encoder.tokens(part.column(1))
                 for i, doc in enumerate(part.column(0).to_pylist()):
                     ids = np.append(tokens[first[i] : first[i + 1]], np.uint32(end_id))
                     rest = Piece(doc, 0, ids, len(ids))

@@ -45,36 +45,56 @@ def cut_pieces(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class PieceEncoder:
-    """Encodes blocks of texts through ``encode(list of strings) -> list of results``.
+    """Encodes blocks of texts through ``encode``, which gives the ids of each string as 32-bit bytes.
 
     ``strip_space`` leaves out the space that a piece begins with, for models that put one in
-    front of every text themselves.
+    front of every text themselves. What is known is kept in flat arrays, sorted by hash, since
+    an object for each piece would take several times the memory.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], strip_space: bool) -> None:
-        self.encode, self.strip_space, self.known = encode, strip_space, {}
-
-    def __call__(self, column: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
-        """Results of the distinct pieces, the distinct piece at each place, first piece by text."""
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], strip_space: bool) -> None:
+        self.encode, self.strip_space = encode, strip_space
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.begins = self.sizes = np.zeros(0, np.int64)
+
+    def _learn(self, keys: np.ndarray, begins: np.ndarray, ends: np.ndarray, data: np.ndarray) -> None:
+        """Encodes the pieces whose hashes (sorted) are not known yet."""
+        spot = np.searchsorted(self.keys, keys)
+        new = np.ones(len(keys), bool)
+        inside = spot < len(self.keys)
+        new[inside] = self.keys[spot[inside]] != keys[inside]
+        whole = data.tobytes()
+        encoded = self.encode([whole[i:j].decode("utf-8") for i, j in zip(begins[new].tolist(), ends[new].tolist(), strict=True)])
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        self.begins = np.insert(self.begins, spot[new], len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, spot[new], sizes)
+        self.keys = np.insert(self.keys, spot[new], keys[new])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(encoded), np.uint32)])
+
+    def _places(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where each piece of the texts is known, and the first piece of each text."""
         data, starts, first = cut_pieces(column)
         lead = np.zeros(len(starts) - 1, np.int64)
         if self.strip_space and len(lead):
             lead += 1
             lead[first[:-1][first[:-1] < first[1:]]] = 0
         keys, at, place = np.unique(words.span_hashes(data, starts[:-1] + lead, starts[1:]), return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        if len(self.known) > CACHE_PIECES:
-            self.known.clear()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        begin, end, whole = (starts[:-1] + lead)[at].tolist(), starts[1:][at].tolist(), data.tobytes()
-        results = self.encode([whole[begin[i] : end[i]].decode("utf-8") for i in new])
-        self.known.update((keys[i], result) for i, result in zip(new, results, strict=True))
-        return [self.known[key] for key in keys], place, first
-
-
-def joined_ids(encoded: list[bytes], place: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts on end, and where each begins, from pieces encoded as 32-bit ids."""
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-    ids, begins = np.frombuffer(b"".join(encoded), np.uint32), np.cumsum(sizes) - sizes
-    ends = np.concatenate([[0], np.cumsum(sizes[place])])
-    return ids[np.repeat(begins[place] - ends[:-1], sizes[place]) + np.arange(ends[-1])], ends[first]
+        if len(self.keys) > CACHE_PIECES:
+            self._forget()
+        self._learn(keys, (starts[:-1] + lead)[at], starts[1:][at], data)
+        return np.searchsorted(self.keys, keys)[place], first
+
+    def counts(self, column: pa.Array) -> np.ndarray:
+        """The number of tokens of each text."""
+        place, first = self._places(column)
+        return np.diff(np.concatenate([[0], np.cumsum(self.sizes[place])])[first])
+
+    def tokens(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts on end, and where each text begins (with the end of the last)."""
+        place, first = self._places(column)
+        sizes = self.sizes[place]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.repeat(self.begins[place] - ends[:-1], sizes) + np.arange(ends[-1])], ends[first]

@@ -6,6 +6,7 @@ than one of short texts, and long texts are split at safe boundaries (see ``subw
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,14 +31,11 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = TOKEN_LIMIT, id_
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        encode = PieceEncoder(lambda texts: [len(x) for x in model.encode(texts, num_threads=1)], strip_space=True)
+        encoder = PieceEncoder(lambda texts: [array("I", x).tobytes() for x in model.encode(texts, num_threads=1)], strip_space=True)
         for batch in batches:
             for start, end in words.blocks(batch.column(1)):
                 part = batch.slice(start, end - start)
-                lengths, place, first = encode(part.column(1))
-                sums = np.zeros(len(place) + 1, np.int64)
-                np.cumsum(np.asarray(lengths, np.int64)[place], out=sums[1:])
-                tokens = sums[first[1:]] - sums[first[:-1]]
+                tokens = encoder.counts(part.column(1))
                 n_bytes = np.diff(words.text_bytes(part.column(1))[1])
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(n_bytes), pa.array(tokens), pa.array(tokens > limit)], ["doc_id", "n_bytes", "n_tokens", "over_limit"])
 
