@@ -110,19 +110,19 @@ def alike(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def spanning_links(sets: list[np.ndarray], minima: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect what all links between the sets would connect."""
+    """Links that connect what all links between the sets would connect: from each set of a group to
+    one of them, since stars need fewer steps than chains to become components."""
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     sizes, minima = np.array([len(sets[i]) for i in order]), minima[order]
-    group, links = np.arange(len(order)), []
+    group = np.arange(len(order))
     for i in range(1, len(order)):
         low = int(np.searchsorted(sizes[:i], sizes[i] * PERCENT / 100 - 1))
         shares = (minima[low:i] == minima[i]).mean(1)
         near = low + np.flatnonzero(shares >= SIGNATURE_SHARE)
         for j in near[np.argsort(-shares[near - low], kind="stable")].tolist():
             if group[i] != group[j] and alike(sets[order[i]], sets[order[j]]):
-                links.append((order[i], order[j]))
                 group[group == group[i]] = group[j]
-    return links
+    return [(order[i], order[k]) for i, k in enumerate(group.tolist()) if i != k]
 
 
 def _compare(table: pa.Table) -> pa.Table:
