@@ -8,6 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from dockcast.operators import model, training
+from dockcast.plans import backtest
+from dockcast.plans.training import training_table
 
 JOINED = (
     "station_id bigint, ts timestamp_ntz, bikes_available int, docks_available int, dock_count int, city string, "
@@ -63,3 +65,23 @@ def test_stats_nulls_for_tiny_input(spark):
     assert s["temperature_sd"] is None and s["temperature_mean"] is not None
     empty = training.weather_normalization_stats(planted(spark).where("false")).first()
     assert all(v is None for v in empty)
+
+
+def test_backtest_trains_on_earlier_releases_only(spark, small_dir, scratch):
+    rows = backtest.backtest_no_bikes_model(spark, small_dir, scratch).collect()
+    assert [r["release"] for r in rows] == ["202408", "202508"]
+    table, _ = training_table(spark, small_dir, os.path.join(scratch, "table"))
+    months = {r["m"]: (r["n"], r["p"]) for r in table.groupBy(F.substring(F.col("ts").cast("string"), 1, 7).alias("m")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("label") == 1.0).alias("p")).collect()}
+    for row, first, last in zip(rows, ("2024-03", "2024-09"), ("2024-08", "9999"), strict=True):
+        tested = [v for m, v in months.items() if first <= m <= last]
+        assert row["train_rows"] == sum(n for m, (n, _) in months.items() if m < first)
+        assert (row["test_rows"], row["positives"]) == tuple(map(sum, zip(*tested, strict=True)))
+        assert 0 <= row["balanced_error"] < 0.5
+
+
+def test_backtest_without_a_label_gives_counts_only(spark, scratch):
+    joined = planted(spark).withColumn("release", F.when(F.col("station_id") >= 3, "202402").otherwise("202408"))
+    row = backtest.backtest_release(joined, "202408", scratch).first()
+    assert row.asDict() == {"release": "202408", "train_rows": 7 * 336, "test_rows": 3 * 336, "positives": 3 * 336,
+                            "caught": None, "false_alarms": None, "balanced_error": None}
