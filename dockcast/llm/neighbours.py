@@ -7,6 +7,8 @@ rotation is closest to, and the vectors found there are ranked by their exact co
 Vectors and probes meet in a shuffle by table and axis. Equal vectors are reduced to the few with
 the smallest ids before, since no others can be among the nearest, and buckets that still are large
 are cut into blocks, each of which sees all probes of its bucket.
+
+A query that meets fewer vectors than it asks for is compared with all vectors instead.
 """
 
 from __future__ import annotations
@@ -108,16 +110,12 @@ def usable(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedd
     return rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda v: v != 0))
 
 
-def nearest(queries: DataFrame, vectors: DataFrame, count: int = NEAREST, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
-    """(query_id, rank, vec_id, score): the ``count`` nearest vectors found for each query, by
-    cosine, ties to the smaller id; a vector is never its own neighbour. Both inputs have id and
-    vector, as ``usable`` gives them. A query that finds nothing has no rows."""
-    same = Window.partitionBy("vector").orderBy("id")
-    few = vectors.withColumn("n", F.dense_rank().over(same)).where(F.col("n") <= count + 1).drop("n").distinct()
-    placed = stored(_hashed(few, tables, 1), "hashed")
+def _nearest_met(placed: DataFrame, asking: DataFrame, count: int) -> DataFrame:
+    """(query_id, rank, vec_id, score): the ``count`` nearest of the vectors that share a bucket with
+    each query. Both inputs have bucket, id and vector."""
     blocks = placed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
     held = placed.join(blocks, "bucket").select("bucket", F.pmod(F.xxhash64("id"), "blocks").alias("block"), F.lit(False).alias("asks"), "id", "vector")
-    asked = _hashed(queries.distinct(), tables, probes).join(blocks, "bucket")
+    asked = asking.join(blocks, "bucket")
     asked = asked.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asks"), "id", "vector")
     found = held.union(asked).groupBy("bucket", "block").applyInArrow(_ranked(count), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -125,6 +123,25 @@ def nearest(queries: DataFrame, vectors: DataFrame, count: int = NEAREST, tables
     return ranked.where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
 
+def nearest(queries: DataFrame, vectors: DataFrame, count: int = NEAREST, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
+    """(query_id, rank, vec_id, score): the ``count`` nearest vectors found for each query, by
+    cosine, ties to the smaller id; a vector is never its own neighbour. Both inputs have id and
+    vector, as ``usable`` gives them. A query that finds nothing has no rows."""
+    same = Window.partitionBy("vector").orderBy("id")
+    few = vectors.withColumn("n", F.dense_rank().over(same)).where(F.col("n") <= count + 1).drop("n").distinct()
+    placed = stored(_hashed(few, tables, 1), "hashed")
+    queries = queries.distinct()
+    met = stored(_nearest_met(placed, _hashed(queries, tables, probes), count), "met")
+    lacking = queries.join(met.where(F.col("rank") == count), queries["id"] == met["query_id"], "left_anti")
+    if lacking.isEmpty():
+        return met
+    size = F.size("vector").cast("long")
+    # Every vector is once in the first table; there all of one length make up one bucket.
+    every = placed.where(F.expr(f"bucket div (4 * size(vector)) % {tables} = 0")).withColumn("bucket", size)
+    searched = _nearest_met(every, lacking.select(size.alias("bucket"), "id", "vector"), count)
+    return met.join(lacking.select(F.col("id").alias("query_id")).distinct(), "query_id", "left_anti").union(searched)
+
+
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = usable(read(spark, tables_dir, "embeddings"))

@@ -109,3 +109,16 @@ def test_neighbours_are_found_and_scored_exactly(spark):
     assert hits >= 0.9 * 150
     assert neighbours.nearest(vectors, vectors.limit(0)).count() == 0
     assert Counter(r.query_id for r in neighbours.nearest(vectors.where("id = 2003"), vectors).collect()) == {}
+
+
+def test_a_query_far_from_all_others_still_gets_its_neighbours(spark):
+    draw = np.random.default_rng(8)
+    cluster = draw.normal(size=64)
+    rows = [(k, (cluster + 1e-3 * draw.normal(size=64)).tolist()) for k in range(100, 160)]
+    lone = [(k, draw.normal(size=64).tolist()) for k in range(12)]
+    for others in (rows, rows[:3]):
+        vectors = neighbours.usable(spark.createDataFrame(others, "vec_id long, embedding array<double>"))
+        queries = neighbours.usable(spark.createDataFrame(lone, "vec_id long, embedding array<double>"))
+        unit = np.array([v for _, v in others]) / np.linalg.norm([v for _, v in others], axis=1, keepdims=True)
+        want = {(q, rank + 1, others[k][0]) for q, v in lone for rank, k in enumerate(np.argsort(-(unit @ v))[:5])}
+        assert {(r.query_id, r["rank"], r.vec_id) for r in neighbours.nearest(queries, vectors).collect()} == want
