@@ -28,6 +28,8 @@ TABLES, PROBES = 12, 8
 BLOCK_VECTORS = 20_000
 QUERY_EVERY = 50
 _QUERIES_AT_ONCE = 512
+#: More than two ways of computing one cosine can differ by.
+_ROUNDING = 1e-9
 
 
 def rotated(x: np.ndarray, table: int) -> np.ndarray:
@@ -88,10 +90,11 @@ def _ranked(count: int):
         unit = others / np.linalg.norm(others, axis=1, keepdims=True)
         for start in range(0, len(own) if len(theirs) else 0, _QUERIES_AT_ONCE):
             near = queries[start : start + _QUERIES_AT_ONCE] @ unit.T
-            few = min(2 * count + 2, len(theirs))
-            top = np.argpartition(-near, few - 1, 1)[:, :few]
-            for query, vector, at in zip(own[start:], queries[start:], top, strict=False):
-                at = at[theirs[at] != query]
+            near /= np.linalg.norm(queries[start : start + _QUERIES_AT_ONCE], axis=1, keepdims=True)
+            last = min(count + 1, len(theirs))  # one more, since the query may be among them
+            least = -np.partition(-near, last - 1, 1)[:, last - 1] - _ROUNDING
+            for query, vector, scores, bound in zip(own[start:], queries[start:], near, least, strict=False):
+                at = np.flatnonzero((scores >= bound) & (theirs != query))
                 score = cosines(vector, others[at])
                 best = np.lexsort((theirs[at], -score))[:count]
                 out[0].extend([query] * len(best))

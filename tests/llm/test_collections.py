@@ -122,3 +122,12 @@ def test_a_query_far_from_all_others_still_gets_its_neighbours(spark):
         unit = np.array([v for _, v in others]) / np.linalg.norm([v for _, v in others], axis=1, keepdims=True)
         want = {(q, rank + 1, others[k][0]) for q, v in lone for rank, k in enumerate(np.argsort(-(unit @ v))[:5])}
         assert {(r.query_id, r["rank"], r.vec_id) for r in neighbours.nearest(queries, vectors).collect()} == want
+
+
+def test_scaled_copies_tie_and_the_smallest_ids_win(spark):
+    one = np.random.default_rng(9).normal(size=16)
+    ids = random.Random(9).sample(range(1, 200), 60)
+    rows = [(i, (one * 2.0**k).tolist()) for k, i in enumerate(ids)] + [(0, one.tolist())]
+    vectors = neighbours.usable(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = neighbours.nearest(vectors.where("id = 0"), vectors).collect()
+    assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"])] == sorted(ids)[:5]
