@@ -68,3 +68,17 @@ def test_late_older_release_and_empty_table(spark, scratch):
     assert history(spark, scratch) == [(1, "Oak", "202401", "202402"), (2, "Ash", "202402", "202402"), (2, "Elm", "202401", "202401")]
     deliver(spark, f"{scratch}/none")
     assert history(spark, f"{scratch}/none") == []
+
+
+def test_rows_that_change_in_a_merged_release_reach_the_history(spark, scratch):
+    deliver(spark, scratch, *FIRST, *NEXT)
+    history(spark, scratch)
+    before = stored_files(scratch)
+    corrected = [*FIRST[:3], (2, "Elm", "202402"), (4, "Fir", "202402"), *NEXT]
+    deliver(spark, scratch, *corrected)
+    want = [(1, "Oak", "202401", "202403"), (2, "Elm", "202401", "202403"), (3, None, "202403", "202403"), (4, "Fir", "202402", "202402")]
+    assert history(spark, scratch) == want
+    kept = {path: time for path, time in before.items() if "release=202401" in path}
+    assert kept and kept.items() <= stored_files(scratch).items()
+    deliver(spark, scratch, *corrected[:5])
+    assert history(spark, scratch) == [(1, "Oak", "202401", "202402"), (2, "Elm", "202401", "202402"), want[3]]
