@@ -3,8 +3,9 @@
 Counts of all words and word pairs of the training texts are quantised on a logarithmic scale. An
 n-gram at level q is put into a Bloom filter q times, once per level, so its level is read back by
 asking for level after level until one is missing. The filter has one segment per shard of
-n-grams, which its own task builds; the segments together have a bounded size and go to every
-worker. A pair's probability is its count smoothed towards the word's own probability.
+n-grams, which its own task builds, as large as its n-grams need. A small filter goes to every
+worker. A larger one stays a table: the n-grams of the texts are sent to the segments, and their
+levels come back. A pair's probability is its count smoothed towards the word's own probability.
 
 A second, exact score adds up the words' own counts. The commonest words, a bounded number, are
 looked up where a text is read; occurrences of all others are joined with the table of counts.
@@ -27,18 +28,20 @@ from dockcast.llm.common import id_fold, read, stored
 FOLDS, HELD_OUT = 7, 2
 #: Words looked up where texts are read; the others are joined.
 COMMON_WORDS = 1 << 20
-#: Size of the filter. Where the n-grams would need more, each shard leaves out its rarest ones.
+#: The largest filter that goes to every worker.
 FILTER_BYTES = 64 << 20
 BITS_PER_ENTRY, PROBES = 10, 5
 #: Counts at one level differ by less than this factor.
 LEVEL = 1.2
-#: Pairs seen only once tell little and are not kept.
-LEAST_PAIRS = 2
 #: Weight of a word's own probability, as a count added to that of the word before.
 SMOOTHING = 2000.0
 #: Bytes of text whose n-grams make about one shard, and n-grams gathered before they are sent on.
 SHARD_BYTES = 4 << 20
 GATHERED = 4 << 20
+#: Bytes of text whose n-grams are looked up together in a filter kept as a table, and the segments
+#: that one task looks them up in.
+PIECE_BYTES = 64 << 10
+SEGMENTS_TOGETHER = 8
 _END = np.uint64(0x5851F42D4C957F2D)
 _PAIR = np.uint64(0xD1342543DE82EF95)
 _STEP = np.uint64(0x2545F4914F6CDD1D)
@@ -131,33 +134,23 @@ def _bits(keys: np.ndarray, level: np.ndarray | int, size: np.ndarray | int) ->
         yield (first + np.uint64(k) * second) % np.asarray(size, np.uint64)
 
 
-def _segment(shards: int):
-    most = FILTER_BYTES * 8 // shards // BITS_PER_ENTRY
-
-    def build(table: pa.Table) -> pa.Table:
-        keys, counts = [], []
-        for kind in (0, 1):
-            own = table.filter(pc.equal(table["kind"], kind))
-            if len(own):
-                all_keys = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in own["keys"]])
-                all_counts = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in own["counts"]])
-                distinct, place = np.unique(all_keys, return_inverse=True)
-                total = np.bincount(place, all_counts)
-                kept = total >= (LEAST_PAIRS if kind else 1)
-                keys.append(distinct[kept])
-                counts.append(total[kept])
-        keys, levels = np.concatenate(keys), levels_of(np.concatenate(counts))
-        if levels.sum() > most:
-            order = np.argsort(-levels, kind="stable")
-            order = order[: np.searchsorted(np.cumsum(levels[order]), most, "right")]
-            keys, levels = keys[order], levels[order]
-        bits = np.zeros(max(64, -(-int(levels.sum()) * BITS_PER_ENTRY // 8) * 8), bool)
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            for place in _bits(keys[levels >= level], level, len(bits)):
-                bits[place] = True
-        return pa.table({"shard": pa.array([table["shard"][0].as_py()], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
-
-    return build
+def _segment(table: pa.Table) -> pa.Table:
+    """The filter's segment for the n-grams of one shard."""
+    keys, counts = [], []
+    for kind in (0, 1):
+        own = table.filter(pc.equal(table["kind"], kind))
+        if len(own):
+            all_keys = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in own["keys"]])
+            all_counts = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in own["counts"]])
+            distinct, place = np.unique(all_keys, return_inverse=True)
+            keys.append(distinct)
+            counts.append(np.bincount(place, all_counts))
+    keys, levels = np.concatenate(keys), levels_of(np.concatenate(counts))
+    bits = np.zeros(max(64, -(-int(levels.sum()) * BITS_PER_ENTRY // 8) * 8), bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        for place in _bits(keys[levels >= level], level, len(bits)):
+            bits[place] = True
+    return pa.table({"shard": pa.array([table["shard"][0].as_py()], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
 
 class CountFilter:
@@ -172,9 +165,12 @@ class CountFilter:
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """About how often each n-gram occurs; 0 if it isn't in the filter."""
-        shard = shard_of(grams, self.shards).astype(np.int64)
-        sizes, begins, keys = self.sizes[shard], self.begins[shard], grams.astype(np.uint32)
-        level, left = np.zeros(len(grams), np.int64), np.arange(len(grams))
+        return LEVEL_COUNTS[self.levels(shard_of(grams, self.shards).astype(np.int64), grams.astype(np.uint32))]
+
+    def levels(self, shard: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The level of each key in the segment of its shard."""
+        sizes, begins = self.sizes[shard], self.begins[shard]
+        level, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
         for k in range(1, len(LEVEL_COUNTS)):
             inside = np.ones(len(left), bool)
             for place in _bits(keys[left], k, sizes[left]):
@@ -184,18 +180,88 @@ class CountFilter:
             if not len(left):
                 break
             level[left] = k
-        return LEVEL_COUNTS[level]
+        return level
+
+
+class LookedUp:
+    """Quantised counts of the n-grams of a few texts, as they came back from the filter."""
+
+    def __init__(self, grams: np.ndarray, levels: np.ndarray) -> None:
+        self.grams, self.levels = grams, levels
+
+    def counts(self, grams: np.ndarray) -> np.ndarray:
+        return LEVEL_COUNTS[self.levels[np.searchsorted(self.grams, grams)]]
 
 
-def count_filter(texts: DataFrame) -> CountFilter:
-    """The filter over all words and pairs of ``texts`` (one column)."""
+def count_filter(texts: DataFrame) -> tuple[DataFrame, int]:
+    """(shard, bits): the filter's segments over all words and pairs of ``texts`` (one column), and
+    the number of shards."""
     size = texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0
     shards = max(8, size // SHARD_BYTES)
-    built = _sharded(texts, shards).groupBy("shard").applyInArrow(_segment(shards), "shard int, bits binary")
-    return CountFilter({row["shard"]: bytes(row["bits"]) for row in built.collect()}, shards)
+    return stored(_sharded(texts, shards).groupBy("shard").applyInArrow(_segment, "shard int, bits binary"), "filter"), shards
+
+
+def _grams_of(column: pa.Array) -> np.ndarray:
+    """All different n-grams that scoring the texts asks for, in order."""
+    found = [np.array([_END])]
+    for _, _, tokens, _ in tokens_of(column):
+        found += [tokens, pairs_of(tokens)]
+    return np.unique(np.concatenate(found))
+
+
+def _pieces(rows: DataFrame) -> DataFrame:
+    """(piece, ids, texts): the rows, some at a time, under a number."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            if not len(batch):
+                continue
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            cuts = np.concatenate([[0], np.flatnonzero(np.diff(ends // PIECE_BYTES)) + 1, [len(batch)]])
+            offsets = pa.array(cuts, pa.int32())
+            numbers = pa.array(np.arange(piece, piece + len(cuts) - 1))
+            yield pa.RecordBatch.from_arrays([numbers, *(pa.ListArray.from_arrays(offsets, c) for c in batch.columns)], ["piece", "ids", "texts"])
+            piece += len(cuts) - 1
+
+    return stored(rows.mapInArrow(run, f"piece long, ids array<{rows.dtypes[0][1]}>, texts array<string>"), "pieces")
+
 
+def _looked_up(pieces: DataFrame, segments: DataFrame, shards: int) -> DataFrame:
+    """``pieces`` with ``levels``: those of each piece's n-grams, in order, in parts."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece, texts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                grams = _grams_of(texts.values)
+                shard = shard_of(grams, shards)
+                parts, begins = np.unique(shard // np.uint64(SEGMENTS_TOGETHER), return_index=True)
+                low, place = grams.astype(np.uint32), (shard % np.uint64(SEGMENTS_TOGETHER)).astype(np.uint8)
+                cuts = list(zip(begins.tolist(), [*begins[1:].tolist(), len(grams)], strict=True))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(parts.astype(np.int32)), pa.array([piece] * len(cuts), pa.int64()), pa.array([low[a:b].tobytes() for a, b in cuts], pa.binary()), pa.array([place[a:b].tobytes() for a, b in cuts], pa.binary())],
+                    ["part", "piece", "keys", "places"],
+                )
 
-def token_scores(tokens: np.ndarray, model: CountFilter, total: int, distinct: int) -> np.ndarray:
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        model = CountFilter({s % SEGMENTS_TOGETHER: bits for s, bits in zip(held["shard"].to_pylist(), held["bits"].to_pylist(), strict=True)}, SEGMENTS_TOGETHER)
+        levels: list[bytes] = []
+        for start in range(0, len(asked), 256):
+            some = asked.slice(start, 256)
+            keys, places = some["keys"].to_pylist(), some["places"].to_pylist()
+            found = model.levels(np.frombuffer(b"".join(places), np.uint8).astype(np.int64), np.frombuffer(b"".join(keys), np.uint32)).astype(np.uint8).tobytes()
+            ends = np.cumsum([0, *map(len, places)]).tolist()
+            levels += [found[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        return pa.table({"piece": asked["piece"], "part": asked["part"], "levels": pa.array(levels, pa.binary())})
+
+    asked = pieces.select("piece", "texts").mapInArrow(ask, "part int, piece long, keys binary, places binary")
+    held = segments.withColumn("part", F.floor(F.col("shard") / SEGMENTS_TOGETHER).cast("int"))
+    answers = asked.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(answer, "piece long, part int, levels binary")
+    levels = answers.groupBy("piece").agg(F.sort_array(F.collect_list(F.struct("part", "levels")))["levels"].alias("levels"))
+    return pieces.join(levels, "piece").select("ids", "texts", "levels")
+
+
+def token_scores(tokens: np.ndarray, model: CountFilter | LookedUp, total: int, distinct: int) -> np.ndarray:
     """log10 of each token's probability after the one before it."""
     own, place = np.unique(tokens, return_inverse=True)
     counts = model.counts(own)[place]
@@ -226,13 +292,25 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     common = counts.where(F.col("count") >= bound).toArrow()
     order = np.argsort(common["word"].to_numpy().view(np.uint64), kind="stable")
     known_words, known_counts = common["word"].to_numpy().view(np.uint64)[order], common["count"].to_numpy()[order]
-    shared = spark.sparkContext.broadcast((known_words, np.log10(known_counts + 1.0), count_filter(texts)))
+    segments, shards = count_filter(texts)
+    small = (segments.agg(F.sum(F.octet_length("bits"))).first()[0] or 0) <= FILTER_BYTES
+    whole = CountFilter({row["shard"]: bytes(row["bits"]) for row in segments.collect()}, shards) if small else None
+    shared = spark.sparkContext.broadcast((known_words, np.log10(known_counts + 1.0), whole))
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            yield batch.column(0), batch.column(1), shared.value[2]
+
+    def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for ids, own, levels in zip(*batch.columns, strict=True):
+                yield ids.values, own.values, LookedUp(_grams_of(own.values), np.frombuffer(b"".join(levels.as_py()), np.uint8))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, logs, model = shared.value
+        known, logs, _ = shared.value
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            for start, end, tokens, first in tokens_of(batch.column(1)):
+        for ids, column, model in (in_batches if small else in_pieces)(batches):
+            for start, end, tokens, first in tokens_of(column):
                 scores = np.add.reduceat(token_scores(tokens, model, total, distinct), first)
                 at = np.minimum(np.searchsorted(known, tokens), max(0, len(known) - 1))
                 common = known[at] == tokens if len(known) else np.zeros(len(tokens), bool)
@@ -241,13 +319,14 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                 n = end - start
                 lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rest, np.append(first, len(tokens))), pa.int32()), pa.array(tokens[rest].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(row, row + n)), batch.column(0).slice(start, n), pa.array(np.diff(np.append(first, len(tokens)))), pa.array(np.add.reduceat(common.astype(np.int64), first)), pa.array(found), pa.array(scores), lists],
+                    [pa.array(np.arange(row, row + n)), ids.slice(start, n), pa.array(np.diff(np.append(first, len(tokens)))), pa.array(np.add.reduceat(common.astype(np.int64), first)), pa.array(found), pa.array(scores), lists],
                     ["row", "doc_id", "n_tokens", "n_common", "found", "score", "rest"],
                 )
                 row += n
 
     rows = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
-    scored = stored(rows.mapInArrow(run, f"row long, doc_id {rows.dtypes[0][1]}, n_tokens long, n_common long, found double, score double, rest array<long>"), "scores")
+    asking = rows if small else _looked_up(_pieces(rows), segments, shards)
+    scored = stored(asking.mapInArrow(run, f"row long, doc_id {rows.dtypes[0][1]}, n_tokens long, n_common long, found double, score double, rest array<long>"), "scores")
     rest = scored.select("row", F.explode("rest").alias("word")).join(counts, "word").groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare"))
     base = F.col("found") + F.coalesce("rare", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))
     return scored.drop("rest").join(rest, "row", "left").select(
