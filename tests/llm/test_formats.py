@@ -58,6 +58,21 @@ def test_page_text_is_the_article_without_the_site(spark):
     assert got == {1: article, 2: article, 3: "Story one", 4: "Story two", 5: "Daily News\nAlone\nAll rights reserved", 6: "", 7: "", 8: "cut off here", None: "no id"}
 
 
+@pytest.mark.parametrize("group", [1, 2, 500])
+def test_page_text_depends_neither_on_copies_nor_on_tasks(spark, monkeypatch, group):
+    monkeypatch.setattr(page_text, "GROUP_PAGES", group)
+    plain = "<p>Daily News</p><p>{}</p><p>All rights reserved</p>"
+    stories = ["Story one"] * 4 + ["Story two"] * 3 + ["Story three"]
+    pages = [(k, f"http://a.example/{k}", plain.format(story)) for k, story in enumerate(stories)]
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        got = page_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert [r.text for r in sorted(got)] == stories
+
+
 @pytest.mark.parametrize(("own", "other"), [("abcbdab", "bdcaba"), ("aaa", "aa"), ("abc", "xyz"), ("", "a"), ("xaybzc", "abc"), ("abcabc", "cbacba")])
 def test_shared_lines_are_a_longest_common_subsequence(own, other):
     found = sorted(page_text.shared(list(own), list(other)))
