@@ -4,10 +4,13 @@ import datetime as dt
 import os
 
 from compare import normalised
+from pyspark.sql import functions as F
+
 from dockcast.operators import cleaning
 from dockcast.operators.weather import weather_csv_rows
+from dockcast.plans import etl
 from dockcast.plans.common import weather
-from dockcast.schemas import FORECAST_CSV
+from dockcast.schemas import FORECAST_CSV, LANDING
 from dockcast.sources import files
 from dockcast.sources.tables import export_csv, read_csv_export, write_table
 
@@ -25,18 +28,41 @@ def test_station_and_status_csv(spark, scratch):
                "41,Harbor Gate,37.79,-122.40,15,San Francisco,8/19/2013\n")
     write_text(f"{scratch}/st/201408_station_data.csv",
                "id,name,lat,long,dock_count,city,installed\n2,Alder Square,37.33,-121.90,27,San Jose,8/6/2013\n")
-    st = files.read_station_csv(spark, f"{scratch}/st")
+    st = files.read_release_files(spark, f"{scratch}/st", "station")
     rows = sorted((r["station_id"], r["release"], r["dockcount"]) for r in st.collect())
     assert rows == [(2, "201402", 27), (2, "201408", 27), (41, "201402", 15)]
     assert files.read_release(spark, f"{scratch}/st", "station", "201408").count() == 1
     write_text(f"{scratch}/status/201402_status_data.csv",
                '"station_id","bikes_available","docks_available","time"\n'
                '"2","0","27","2013/08/29 12:00:01"\n"2","3","24","2013/08/29 12:01:01"\n')
-    status = files.read_status_csv(spark, f"{scratch}/status").collect()
+    status = files.read_release_files(spark, f"{scratch}/status", "status").collect()
     assert [(r["bikes_available"], r["time"], r["release"]) for r in status] == [
         (0, "2013/08/29 12:00:01", "201402"), (3, "2013/08/29 12:01:01", "201402")]
 
 
+def test_published_columns_are_matched_by_header(spark, scratch):
+    write_text(f"{scratch}/201402_trip_data.csv",
+               "Trip ID,Duration,Start Date,Start Station,Start Terminal,End Date,End Station,End Terminal,Bike #,Subscription Type,Zip Code\n"
+               '4576,63,8/29/2013 14:13,"Alder ""Square"", east",66,8/29/2013 14:14,"two\nlines",66,520, Subscriber ,94127\n')
+    write_text(f"{scratch}/201408_trip_data.csv", 'zip_code,subscriber_type,extra,trip_id\n"",,x,7\n,,,\n')
+    rows = {r["release"]: r.asDict() for r in files.read_release_files(spark, f"{scratch}/*_trip_data.csv", "trip").collect()}
+    assert set(rows) == {"201402", "201408"} and list(rows["201402"]) == LANDING["trips"].fieldNames()
+    assert list(rows["201402"].values()) == [4576, 63, "8/29/2013 14:13", 'Alder "Square", east', 66, "8/29/2013 14:14", "two\nlines", 66, 520, " Subscriber ", "94127", "201402"]
+    assert {k: v for k, v in rows["201408"].items() if v is not None} == {"trip_id": 7, "zip_code": "", "release": "201408"}
+    assert files.read_release_files(spark, f"{scratch}/201408_trip_data.csv", "trip").count() == 1
+
+
+def test_loaded_releases_are_profiled(spark, scratch):
+    texts = [" a ", "", None, 'say "hi"', "x\ny", "é,", "é,"]
+    trips = spark.createDataFrame([(1, text, "201402" if k < 3 else "201408") for k, text in enumerate(texts)], "trip_id long, start_station string, release string")
+    for kind in files.RELEASE_KINDS:
+        rows = trips if kind == "trip" else spark.createDataFrame([("201402",)], "release string").select(*[F.lit("1").cast(f.dataType).alias(f.name) for f in LANDING[files.RELEASE_KINDS[kind]] if f.name != "release"], "release")
+        files.write_release_files(rows, f"{scratch}/published", kind)
+    found = etl.load_release_files(spark, f"{scratch}/published", f"{scratch}/loaded")
+    assert sorted(tuple(r) for r in found.where("kind = 'trip'").collect()) == [("trip", "201402", 3, 3, 3 * 9 + 1, 3), ("trip", "201408", 4, 3, 4 * 9, 15)]
+    assert found.where("rows = 1 and null_fields = 0").count() == 3
+
+
 def test_weather_csv_round_trip_keeps_commas_and_nulls(spark, small_dir, scratch):
     rows = weather_csv_rows(weather(spark, small_dir))
     target = f"{scratch}/weather_csv"
@@ -92,5 +118,4 @@ def test_cleaning_helpers(spark):
     assert cleaning.drop_blank_rows(a).count() == 1
     u = cleaning.union_releases(a, b)
     assert u.columns == ["id", "name", "docks"] and u.count() == 3
-    assert cleaning.align_columns(b, ["station_id", "dock_count"]).columns == ["station_id", "dock_count"]
     assert [r["id"] for r in cleaning.preview(a, ["id"], ["id"], 1).collect()] == [None]
