@@ -10,6 +10,7 @@ from dockcast.functions import date_time_ts, epoch_to_local
 from dockcast.operators.joins import sized_broadcast
 from dockcast.operators.model import predict
 from dockcast.operators.training import z_columns
+from dockcast.operators.weather import documents, parsing
 from dockcast.schemas import FORECAST_MEASURES, PREDICTIONS
 
 FORECAST_KEY = ["run_id", "city", "date", "time"]
@@ -38,7 +39,8 @@ def flatten_forecast_replies(replies: DataFrame, tz: str = LOCAL_TIMEZONE) -> Da
     measure is null. Where a local hour occurs twice, the earlier entry stands for it, and
     replies that are delivered twice count once.
     """
-    docs = replies.select("run_id", "city", F.try_parse_json("body").alias("doc"))
+    bodies = parsing(replies).select("run_id", "city", documents("body").alias("docs"))
+    docs = bodies.select("run_id", "city", F.when(F.size("docs") == 1, F.get("docs", F.lit(0))).alias("doc"))
     entries = docs.select(
         "run_id", "city", F.explode(F.try_variant_get("doc", "$.hourly.data", "array<variant>")).alias("e")
     )

@@ -14,7 +14,7 @@ from pyspark.ml.classification import LinearSVC, LinearSVCModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from dockcast.config import FEATURE_WIDTH, STATION_SLOTS, WEATHER_FEATURES
 from dockcast.operators.training import VECTOR_WEATHER_ORDER
@@ -22,7 +22,7 @@ from dockcast.schemas import WEATHER_STATS
 from dockcast.sources.tables import read_if_exists
 
 #: Names of the versions of a model store, each added once its files are complete.
-VERSIONS = StructType([StructField("version", StringType())])
+VERSIONS = StructType([StructField("version", StringType()), StructField("inputs", StringType())])
 
 
 def fixed_weights() -> tuple[list[float], float]:
@@ -64,8 +64,14 @@ def training_error(scored: DataFrame) -> DataFrame:
     ).select("*", F.try_divide(F.col("errors").cast("double"), F.col("rows")).alias("training_error"))
 
 
+def as_vector(features: DataFrame) -> Column:
+    """The column ``features``, an array or a vector, as a vector."""
+    is_array = isinstance(features.schema["features"].dataType, ArrayType)
+    return (array_to_vector("features") if is_array else F.col("features")).alias("features")
+
+
 def fit_linear_svc(features: DataFrame, max_iter: int = 100, reg_param: float = 0.01) -> LinearSVCModel:
-    """A linear SVM with intercept (hinge loss, L2 penalty) on ``features`` (array) and ``label``.
+    """A linear SVM with intercept (hinge loss, L2 penalty) on ``features`` (arrays or vectors) and ``label``.
 
     Features are used as they are, without standardisation, so the fitted weights apply to
     the same feature values the margin expression uses.
@@ -75,7 +81,7 @@ def fit_linear_svc(features: DataFrame, max_iter: int = 100, reg_param: float =
         raise ValueError(
             f"training needs rows of both labels 0 and 1, found {sorted(labels)}; nothing was saved"
         )
-    vectors = features.select(array_to_vector("features").alias("features"), "label")
+    vectors = features.select(as_vector(features), "label")
     svc = LinearSVC(maxIter=max_iter, regParam=reg_param, fitIntercept=True, standardization=False)
     return svc.fit(vectors)
 
@@ -91,12 +97,12 @@ def new_version(root: str) -> str:
 
 
 def save_model(version: str, stats: DataFrame, model: LinearSVCModel | None = None,
-               weights: tuple[list[float], float] | None = None) -> str:
+               weights: tuple[list[float], float] | None = None, inputs: str | None = None) -> str:
     """Stores weather statistics with a model under ``version``; returns ``version``.
 
     ``model`` is a fitted ``LinearSVCModel``; ``weights`` stores plain linear weights instead.
-    Each version is written once and never overwritten, so a failed run leaves older
-    versions intact.
+    ``inputs`` says what the statistics were made from. Each version is written once and never
+    overwritten, and listed when all of it is stored, so a failed run leaves older versions intact.
     """
     spark = stats.sparkSession
     stats.coalesce(1).write.mode("errorifexists").parquet(f"{version}/stats")
@@ -110,13 +116,16 @@ def save_model(version: str, stats: DataFrame, model: LinearSVCModel | None = No
         "errorifexists"
     ).parquet(f"{version}/weights")
     root, _, name = version.rpartition("/")
-    spark.createDataFrame([(name,)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{root}/versions")
+    spark.createDataFrame([(name, inputs)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{root}/versions")
     return version
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest version stored whole under a model store root, or None if there is none."""
+def latest_version(spark: SparkSession, root: str, inputs: str | None = None) -> str | None:
+    """The newest version stored whole under a model store root, made from ``inputs`` if given; None if
+    there is none."""
     known = read_if_exists(spark, f"{root.rstrip('/')}/versions", VERSIONS)
+    if known is not None and inputs is not None:
+        known = known.where(F.col("inputs") == inputs)
     name = known.agg(F.max("version")).first()[0] if known is not None else None
     return f"{root.rstrip('/')}/{name}" if name else None
 

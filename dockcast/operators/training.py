@@ -6,6 +6,7 @@ so every plan stays lazy and Spark evaluates each aggregate once, as a broadcast
 
 from __future__ import annotations
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -171,3 +172,24 @@ def feature_array() -> Column:
 def assemble_features(training: DataFrame) -> DataFrame:
     """Training rows as (key, label, features)."""
     return training.select(*TRAINING_KEY, "label", feature_array().alias("features"))
+
+
+def feature_vectors(training: DataFrame) -> DataFrame:
+    """Training rows as (key, label, features) for fitting: the values of ``assemble_features`` as
+    sparse vectors, which hold the eight or so that aren't zero.
+
+    The encoder is told the numbers of stations and weekdays, not taught them, so vectors are equally
+    long whatever the rows hold. The last category of each stands for none.
+    """
+    sid = F.col("station_id")
+    slots = training.select(
+        *TRAINING_KEY,
+        "label",
+        *VECTOR_WEATHER_ORDER,
+        F.when((sid >= 0) & (sid < STATION_SLOTS), sid).otherwise(STATION_SLOTS).cast("double").alias("station_slot"),
+        F.col("day_of_week").cast("double").alias("weekday_slot"),
+    )
+    encoder = OneHotEncoder(inputCols=["station_slot", "weekday_slot"], outputCols=["station_vector", "weekday_vector"])
+    last = training.sparkSession.createDataFrame([(float(STATION_SLOTS), float(WEEKDAYS))], "station_slot double, weekday_slot double")
+    assembler = VectorAssembler(inputCols=["station_vector", *VECTOR_WEATHER_ORDER, "weekday_vector"], outputCol="features")
+    return assembler.transform(encoder.fit(last).transform(slots)).select(*TRAINING_KEY, "label", "features")

@@ -43,7 +43,13 @@ def _hourly_data(doc: Column) -> Column:
     return F.try_variant_get(doc, "$.hourly.data", "array<variant>")
 
 
-def _documents(body: Column | str) -> Column:
+def parsing(docs: DataFrame) -> DataFrame:
+    """``docs``, whose session from now on parses JSON objects that repeat a key; the last value counts."""
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return docs
+
+
+def documents(body: Column | str) -> Column:
     """The JSON values in a body, one for a valid body. The parser ignores what follows a value,
     so the whole text is parsed as the content of an array."""
     text = F.col(body) if isinstance(body, str) else body
@@ -63,19 +69,19 @@ def doc_problem(body: Column | str = "body") -> Column:
             data.isNull() | (F.size(data) == 0), F.lit("no_hourly_data")
         )
 
-    return F.get(F.transform(F.array(_documents(body)), problem), F.lit(0))
+    return F.get(F.transform(F.array(documents(body)), problem), F.lit(0))
 
 
 def weather_doc_rejects(docs: DataFrame) -> DataFrame:
     """One row per distinct unusable document path, with the reason."""
     reasons = F.filter(F.array(doc_problem("body")), lambda reason: reason.isNotNull())
-    return docs.select("path", F.explode(reasons).alias("reason")).dropDuplicates(["path"])
+    return parsing(docs).select("path", F.explode(reasons).alias("reason")).dropDuplicates(["path"])
 
 
 def usable_doc_days(docs: DataFrame) -> DataFrame:
     """Distinct (date, city) that have a usable document."""
     return (
-        docs.where(doc_problem("body").isNull())
+        parsing(docs).where(doc_problem("body").isNull())
         .select(doc_date("path").alias("date"), doc_city("path").alias("city"))
         .distinct()
     )
@@ -83,7 +89,7 @@ def usable_doc_days(docs: DataFrame) -> DataFrame:
 
 def weather_candidates(docs: DataFrame, tz: str = LOCAL_TIMEZONE) -> DataFrame:
     """Every hourly entry of every usable document, with its epoch and local hour ``ts``."""
-    bodies = docs.select(doc_city("path").alias("city"), _documents("body").alias("docs"))
+    bodies = parsing(docs).select(doc_city("path").alias("city"), documents("body").alias("docs"))
     parsed = bodies.select("city", F.when(F.size("docs") == 1, F.get("docs", F.lit(0))).alias("doc"))
     entries = parsed.select(
         "city",

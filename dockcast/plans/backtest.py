@@ -46,7 +46,7 @@ def backtest_release(joined: DataFrame, release: str, work: str, seed: int = DEF
     balance = ops.class_balance(known).first()
     prediction = F.lit(None).cast("int")
     if balance["positives"] and balance["negatives"]:
-        features = write_table(ops.assemble_features(ops.balance_classes(known, seed)), f"{work}/features")
+        features = write_table(ops.feature_vectors(ops.balance_classes(known, seed)), f"{work}/features")
         prediction = model_ops.predict(*model_ops.model_weights(model_ops.fit_linear_svc(features)))
         judged = F.lit(True)
     else:

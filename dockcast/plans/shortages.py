@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dockcast.operators import shortages as ops
 from dockcast.operators.forecast import flatten_forecast_replies
+from dockcast.operators.joins import sized_broadcast
 from dockcast.operators.trips import load_trips
 from dockcast.plans.common import dimension, landing, out_dir
 from dockcast.plans.scoring import publish_latest, publish_latest_predictions, read_predictions, score_all_forecast_runs, score_runs
@@ -29,7 +30,7 @@ def run_prediction(
     forecasts = write_table(flatten_forecast_replies(replies), f"{target}/forecasts")
     score_runs(spark, tables_dir, forecasts, version, f"{target}/predictions")
     runs = replies.groupBy("run_id").agg(F.countDistinct("city").alias("replies"))
-    stored = read_predictions(spark, f"{target}/predictions").join(F.broadcast(runs.select("run_id")), "run_id", "left_semi")
+    stored = read_predictions(spark, f"{target}/predictions").join(sized_broadcast(runs.select("run_id")), "run_id", "left_semi")
     publish_latest(stored, f"{target}/latest")
 
     hours = forecasts.groupBy("run_id").agg(F.countDistinct("city").alias("usable"), F.count(F.lit(1)).alias("forecast_hours"))

@@ -3,7 +3,6 @@ the fitted no-bikes classifier and its store."""
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from dockcast.config import DEFAULT_SEED
 from dockcast.operators import model as model_ops
 from dockcast.operators import training as ops
 from dockcast.plans.common import dimension, hourly, out_dir, weather
+from dockcast.sources.landing import landing_fingerprint
 from dockcast.sources.tables import export_csv, write_table
 
 
@@ -44,23 +44,30 @@ def weather_normalization_stats(spark: SparkSession, tables_dir: str, out: str |
     return model_ops.load_stats(spark, save_fixed_model(spark, tables_dir, out))
 
 
+def _inputs(spark: SparkSession, tables_dir: str) -> str:
+    """What statistics and models are made from, in a few characters."""
+    return landing_fingerprint(spark, tables_dir, "status_readings", "station_snapshots", "weather_docs")
+
+
 def save_fixed_model(spark: SparkSession, tables_dir: str, out: str | None = None) -> str:
     """Stores new training statistics with the fixed weights; returns the version."""
-    store = out_dir(spark, tables_dir, "fixed_models", out)
+    store, inputs = out_dir(spark, tables_dir, "fixed_models", out), _inputs(spark, tables_dir)
     _, stats = training_table(spark, tables_dir, store)
-    return model_ops.save_model(model_ops.new_version(f"{store}/fixed"), stats, weights=model_ops.fixed_weights())
+    return model_ops.save_model(model_ops.new_version(f"{store}/fixed"), stats, weights=model_ops.fixed_weights(), inputs=inputs)
 
 
 def fixed_model(spark: SparkSession, tables_dir: str, out: str | None = None) -> str:
-    """The newest stored version with the fixed weights; one is made only if there is none."""
+    """The newest version with the fixed weights and the statistics of the landing tables as they are;
+    one is made only if there is none, at first and after the tables changed."""
     store = out_dir(spark, tables_dir, "fixed_models", out)
-    return model_ops.latest_version(spark, f"{store}/fixed") or save_fixed_model(spark, tables_dir, out)
+    return model_ops.latest_version(spark, f"{store}/fixed", _inputs(spark, tables_dir)) or save_fixed_model(spark, tables_dir, out)
 
 
 def trained_model(spark: SparkSession, tables_dir: str, out: str | None = None) -> str:
-    """The newest version that training saved; the classifier is trained only if there is none."""
+    """The newest version trained on the landing tables as they are; the classifier is trained only if
+    there is none, at first and after the tables changed."""
     store = out_dir(spark, tables_dir, "train_no_bikes_model", out)
-    return model_ops.latest_version(spark, f"{store}/models") or train_model(spark, tables_dir, out)[0]
+    return model_ops.latest_version(spark, f"{store}/models", _inputs(spark, tables_dir)) or train_model(spark, tables_dir, out)[0]
 
 
 def class_balance(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -100,7 +107,7 @@ def train_model(
     fit, so the optimiser's iterations re-read stored files instead of re-running joins.
     Fails with a clear error, saving nothing, when either label is absent.
     """
-    target = out_dir(spark, tables_dir, "train_no_bikes_model", out)
+    target, inputs = out_dir(spark, tables_dir, "train_no_bikes_model", out), _inputs(spark, tables_dir)
     rows, stats = training_table(spark, tables_dir, target)
     training = write_table(rows, f"{target}/training")
     export_csv(training, f"{target}/training_csv", header=True)
@@ -110,10 +117,10 @@ def train_model(
             f"cannot train: {balance['positives']} rows without bikes and {balance['negatives']} with bikes; "
             "both labels are needed"
         )
-    features = write_table(ops.assemble_features(ops.balance_classes(training, seed)), f"{target}/features")
+    features = write_table(ops.feature_vectors(ops.balance_classes(training, seed)), f"{target}/features")
     model = model_ops.fit_linear_svc(features)
-    version = model_ops.save_model(model_ops.new_version(f"{target}/models"), stats, model=model)
-    scored = model.transform(features.select(array_to_vector("features").alias("features"), "label"))
+    version = model_ops.save_model(model_ops.new_version(f"{target}/models"), stats, model=model, inputs=inputs)
+    scored = model.transform(features.select("features", "label"))
     report = scored.agg(
         F.count(F.when(F.col("label") == 1.0, 1)).alias("sampled_positives"),
         F.count(F.when(F.col("label") == 0.0, 1)).alias("sampled_negatives"),
@@ -145,9 +152,7 @@ def model_store_roundtrip(spark: SparkSession, tables_dir: str, out: str | None
     reloaded = model_ops.load_model(version)
     weights, intercept = model_ops.load_weights(spark, version)
     features = spark.read.parquet(f"{target}/features")
-    by_model = reloaded.transform(
-        features.select(*ops.TRAINING_KEY, array_to_vector("features").alias("features"))
-    )
+    by_model = reloaded.transform(features.select(*ops.TRAINING_KEY, "features"))
     training = spark.read.parquet(f"{target}/training")
     by_expression = training.select(
         *ops.TRAINING_KEY, model_ops.predict(weights, intercept).alias("expected")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockcast.schemas import LANDING
 
@@ -22,6 +23,17 @@ def read_landing(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LANDING[name]).parquet(landing_path(tables_dir, name))
 
 
+def landing_fingerprint(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    """A text that changes whenever a file of these tables is added, removed or rewritten. Only the
+    list of files is read, with their sizes and times, not what is in them."""
+    marks = []
+    for name in names:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_path(tables_dir, name))
+        mark = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+        marks.append("{}:{}:{}".format(name, *files.agg(F.count("*"), mark).first()))
+    return ",".join(marks)
+
+
 def stream_landing(
     spark: SparkSession,
     tables_dir: str,

@@ -33,11 +33,11 @@ def write_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Replaces only the partitions present in ``df``; all other partitions stay as they are.
 
     Rerunning with the same rows rewrites the same partitions, so the write is idempotent.
-    Rows are clustered by the partition column first, so each partition is written as one
-    file rather than one small file per task.
+    Rows are clustered by the partition column first, so a partition isn't one small file per
+    task; adaptive execution lets several tasks write a large one.
     """
     (
-        df.repartition(partition_by)
+        df.hint("rebalance", partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Writes one micro-batch under ``path/batch_id=<id>``, replacing what an earlier attempt
     of the same batch wrote there. With ``partition_by``, each partition of the batch is one
-    file."""
+    file, or a few if it is large."""
     if partition_by:
-        writer = df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
+        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
     else:
         writer = df.write.mode("overwrite")
     writer.parquet(f"{path}/batch_id={batch_id}")

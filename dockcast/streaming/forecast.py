@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from dockcast.operators.forecast import FORECAST_KEY
-from dockcast.operators.model import fixed_weights, save_model
+from dockcast.operators.model import fixed_weights, latest_version, new_version, save_model
 from dockcast.plans.common import out_dir
 from dockcast.plans.scoring import publish_latest, read_predictions, score_runs
 from dockcast.plans.training import training_table
-from dockcast.schemas import FORECAST_ROWS, PREDICTIONS, WEATHER_STATS
+from dockcast.schemas import FORECAST_ROWS, PREDICTIONS
 from dockcast.sources.landing import stream_landing
 from dockcast.sources.tables import read_if_exists
 from dockcast.streaming.common import run, write_batch
@@ -20,12 +20,14 @@ STORED_FORECASTS = StructType([*FORECAST_ROWS.fields, StructField("batch_id", Lo
 
 
 def fixed_model(spark: SparkSession, tables_dir: str, target: str) -> str:
-    """The model version the stream scores with: created once, reused after every restart."""
-    version = f"{target}/model"
-    if read_if_exists(spark, f"{version}/stats", WEATHER_STATS) is None:
-        _, stats = training_table(spark, tables_dir, f"{target}/training_work")
-        save_model(version, stats, weights=fixed_weights())
-    return version
+    """The model version the stream scores with: created once, reused after every restart. A version
+    counts only when all of it is stored, so one left half-written by a stop is made anew."""
+    store = f"{target}/models"
+    known = latest_version(spark, store)
+    if known:
+        return known
+    _, stats = training_table(spark, tables_dir, f"{target}/training_work")
+    return save_model(new_version(store), stats, weights=fixed_weights())
 
 
 def score_forecast_stream(
