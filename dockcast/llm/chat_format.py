@@ -45,10 +45,18 @@ def expanded_tokens(part: Column) -> Column:
 
 
 def flattened(parts: Column) -> Column:
-    """The content of a turn: escaped texts and placeholders, in order. A null part, or one without
-    a kind, is taken for an empty text."""
-    one = lambda p: F.when(p["kind"].isin("image", "audio", "document"), F.concat(F.lit("<|"), p["kind"], F.lit("|>"))).otherwise(escape(F.coalesce(p["text"], F.lit(""))))
-    return F.array_join(F.transform(F.coalesce(parts, F.array().cast(f"array<{PART}>")), one), "")
+    """The content of a turn: escaped texts and placeholders, in order. Neighbouring texts are joined
+    first, so that no control string arises where they meet. A null part, or one without a kind, is
+    taken for an empty text."""
+
+    def add(found: Column, part: Column) -> Column:
+        placeholder = F.concat(found["done"], escape(found["texts"]), F.lit("<|"), part["kind"], F.lit("|>"))
+        texts = F.concat(found["texts"], F.coalesce(part["text"], F.lit("")))
+        other = part["kind"].isin("image", "audio", "document")
+        return F.when(other, F.struct(placeholder.alias("done"), F.lit("").alias("texts"))).otherwise(F.struct(found["done"].alias("done"), texts.alias("texts")))
+
+    none = F.struct(F.lit("").alias("done"), F.lit("").alias("texts"))
+    return F.aggregate(F.coalesce(parts, F.array().cast(f"array<{PART}>")), none, add, lambda found: F.concat(found["done"], escape(found["texts"])))
 
 
 def attachments(parts: Column) -> Column:

@@ -3,9 +3,10 @@
 Counts of all words and word pairs of the training texts are quantised on a logarithmic scale. An
 n-gram at level q is put into a Bloom filter q times, once per level, so its level is read back by
 asking for level after level until one is missing. The filter has one segment per shard of
-n-grams, which its own task builds, as large as its n-grams need. A small filter goes to every
-worker. A larger one stays a table: the n-grams of the texts are sent to the segments, and their
-levels come back. A pair's probability is its count smoothed towards the word's own probability.
+n-grams, which its own task builds, as large as its n-grams need. The commonest n-grams of each
+shard, a bounded number in all, are put into a second filter that is broadcast to every worker; what
+a worker doesn't find there is asked of the whole filter, a table, once for some megabytes of text.
+A pair's probability is its count smoothed towards the word's own probability.
 
 A second, exact score adds up the words' own counts. The commonest words, a bounded number, are
 looked up where a text is read; occurrences of all others are joined with the table of counts.
@@ -14,11 +15,12 @@ looked up where a text is read; occurrences of all others are joined with the ta
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,8 @@ from dockcast.llm.common import id_fold, read, stored
 FOLDS, HELD_OUT = 7, 2
 #: Words looked up where texts are read; the others are joined.
 COMMON_WORDS = 1 << 20
-#: The largest filter that goes to every worker.
-FILTER_BYTES = 64 << 20
+#: Levels of all n-grams together in the filter that goes to every worker: about 40 MB.
+COMMON_LEVELS = 1 << 25
 BITS_PER_ENTRY, PROBES = 10, 5
 #: Counts at one level differ by less than this factor.
 LEVEL = 1.2
@@ -38,9 +40,9 @@ SMOOTHING = 2000.0
 #: Bytes of text whose n-grams make about one shard, and n-grams gathered before they are sent on.
 SHARD_BYTES = 4 << 20
 GATHERED = 4 << 20
-#: Bytes of text whose n-grams are looked up together in a filter kept as a table, and the segments
-#: that one task looks them up in.
-PIECE_BYTES = 64 << 10
+#: Bytes of text whose n-grams are looked up together in the whole filter, and the segments that one
+#: task looks them up in.
+PIECE_BYTES = 4 << 20
 SEGMENTS_TOGETHER = 8
 _END = np.uint64(0x5851F42D4C957F2D)
 _PAIR = np.uint64(0xD1342543DE82EF95)
@@ -134,8 +136,17 @@ def _bits(keys: np.ndarray, level: np.ndarray | int, size: np.ndarray | int) ->
         yield (first + np.uint64(k) * second) % np.asarray(size, np.uint64)
 
 
-def _segment(table: pa.Table) -> pa.Table:
-    """The filter's segment for the n-grams of one shard."""
+def _filter_of(keys: np.ndarray, levels: np.ndarray) -> bytes:
+    """A segment that holds each key at all levels up to its own."""
+    bits = np.zeros(max(64, -(-int(levels.sum()) * BITS_PER_ENTRY // 8) * 8), bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        for place in _bits(keys[levels >= level], level, len(bits)):
+            bits[place] = True
+    return np.packbits(bits).tobytes()
+
+
+def _segment(table: pa.Table, shards: int) -> pa.Table:
+    """The filter's segment for the n-grams of one shard, and one for the commonest of them."""
     keys, counts = [], []
     for kind in (0, 1):
         own = table.filter(pc.equal(table["kind"], kind))
@@ -146,11 +157,9 @@ def _segment(table: pa.Table) -> pa.Table:
             keys.append(distinct)
             counts.append(np.bincount(place, all_counts))
     keys, levels = np.concatenate(keys), levels_of(np.concatenate(counts))
-    bits = np.zeros(max(64, -(-int(levels.sum()) * BITS_PER_ENTRY // 8) * 8), bool)
-    for level in range(1, int(levels.max(initial=0)) + 1):
-        for place in _bits(keys[levels >= level], level, len(bits)):
-            bits[place] = True
-    return pa.table({"shard": pa.array([table["shard"][0].as_py()], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+    order = np.argsort(-levels, kind="stable")
+    common = order[np.cumsum(levels[order]) <= COMMON_LEVELS // shards]
+    return pa.table({"shard": pa.array([table["shard"][0].as_py()], pa.int32()), "bits": [_filter_of(keys, levels)], "common": [_filter_of(keys[common], levels[common])]})
 
 
 class CountFilter:
@@ -184,21 +193,23 @@ class CountFilter:
 
 
 class LookedUp:
-    """Quantised counts of the n-grams of a few texts, as they came back from the filter."""
+    """Quantised counts of the n-grams of a few texts: those known to every worker, and the others as
+    they came back from the whole filter."""
 
-    def __init__(self, grams: np.ndarray, levels: np.ndarray) -> None:
-        self.grams, self.levels = grams, levels
+    def __init__(self, grams: np.ndarray, known: np.ndarray, asked: np.ndarray) -> None:
+        self.grams, self.levels = grams, known.copy()
+        self.levels[known == 0] = asked
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         return LEVEL_COUNTS[self.levels[np.searchsorted(self.grams, grams)]]
 
 
 def count_filter(texts: DataFrame) -> tuple[DataFrame, int]:
-    """(shard, bits): the filter's segments over all words and pairs of ``texts`` (one column), and
-    the number of shards."""
+    """(shard, bits, common): the filter's segments over all words and pairs of ``texts`` (one
+    column), and the number of shards."""
     size = texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0
     shards = max(8, size // SHARD_BYTES)
-    return stored(_sharded(texts, shards).groupBy("shard").applyInArrow(_segment, "shard int, bits binary"), "filter"), shards
+    return stored(_sharded(texts, shards).groupBy("shard").applyInArrow(lambda table: _segment(table, shards), "shard int, bits binary, common binary"), "filter"), shards
 
 
 def _grams_of(column: pa.Array) -> np.ndarray:
@@ -209,37 +220,37 @@ def _grams_of(column: pa.Array) -> np.ndarray:
     return np.unique(np.concatenate(found))
 
 
-def _pieces(rows: DataFrame) -> DataFrame:
-    """(piece, ids, texts): the rows, some at a time, under a number."""
+def _pieces(rows: DataFrame, common: Broadcast, shards: int) -> DataFrame:
+    """(piece, ids, texts, known): the rows, some at a time, under a number, with the levels of their
+    n-grams that every worker knows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = TaskContext.get().partitionId() << 33
         for batch in batches:
-            if not len(batch):
-                continue
-            ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-            cuts = np.concatenate([[0], np.flatnonzero(np.diff(ends // PIECE_BYTES)) + 1, [len(batch)]])
-            offsets = pa.array(cuts, pa.int32())
-            numbers = pa.array(np.arange(piece, piece + len(cuts) - 1))
-            yield pa.RecordBatch.from_arrays([numbers, *(pa.ListArray.from_arrays(offsets, c) for c in batch.columns)], ["piece", "ids", "texts"])
-            piece += len(cuts) - 1
+            for start, end in words.blocks(batch.column(1), PIECE_BYTES):
+                own = batch.slice(start, end - start)
+                grams = _grams_of(own.column(1))
+                known = common.value.levels(shard_of(grams, shards).astype(np.int64), grams.astype(np.uint32)).astype(np.uint8)
+                whole = [pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), column) for column in own.columns]
+                yield pa.RecordBatch.from_arrays([pa.array([piece]), *whole, pa.array([known.tobytes()])], ["piece", "ids", "texts", "known"])
+                piece += 1
 
-    return stored(rows.mapInArrow(run, f"piece long, ids array<{rows.dtypes[0][1]}>, texts array<string>"), "pieces")
+    return stored(rows.mapInArrow(run, f"piece long, ids array<{rows.dtypes[0][1]}>, texts array<string>, known binary"), "pieces")
 
 
 def _looked_up(pieces: DataFrame, segments: DataFrame, shards: int) -> DataFrame:
-    """``pieces`` with ``levels``: those of each piece's n-grams, in order, in parts."""
+    """``pieces`` with ``levels``: those of each piece's other n-grams, in order, in parts."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece, texts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                grams = _grams_of(texts.values)
+            for piece, texts, known in zip(*batch.columns, strict=True):
+                grams = _grams_of(texts.values)[np.frombuffer(known.as_py(), np.uint8) == 0]
                 shard = shard_of(grams, shards)
                 parts, begins = np.unique(shard // np.uint64(SEGMENTS_TOGETHER), return_index=True)
                 low, place = grams.astype(np.uint32), (shard % np.uint64(SEGMENTS_TOGETHER)).astype(np.uint8)
-                cuts = list(zip(begins.tolist(), [*begins[1:].tolist(), len(grams)], strict=True))
+                cuts = list(pairwise([*begins.tolist(), len(grams)]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(parts.astype(np.int32)), pa.array([piece] * len(cuts), pa.int64()), pa.array([low[a:b].tobytes() for a, b in cuts], pa.binary()), pa.array([place[a:b].tobytes() for a, b in cuts], pa.binary())],
+                    [pa.array(parts.astype(np.int32)), pa.array([piece.as_py()] * len(cuts), pa.int64()), pa.array([low[a:b].tobytes() for a, b in cuts], pa.binary()), pa.array([place[a:b].tobytes() for a, b in cuts], pa.binary())],
                     ["part", "piece", "keys", "places"],
                 )
 
@@ -254,14 +265,14 @@ def _looked_up(pieces: DataFrame, segments: DataFrame, shards: int) -> DataFrame
             levels += [found[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
         return pa.table({"piece": asked["piece"], "part": asked["part"], "levels": pa.array(levels, pa.binary())})
 
-    asked = pieces.select("piece", "texts").mapInArrow(ask, "part int, piece long, keys binary, places binary")
-    held = segments.withColumn("part", F.floor(F.col("shard") / SEGMENTS_TOGETHER).cast("int"))
+    asked = pieces.select("piece", "texts", "known").mapInArrow(ask, "part int, piece long, keys binary, places binary")
+    held = segments.select("shard", "bits", F.floor(F.col("shard") / SEGMENTS_TOGETHER).cast("int").alias("part"))
     answers = asked.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(answer, "piece long, part int, levels binary")
     levels = answers.groupBy("piece").agg(F.sort_array(F.collect_list(F.struct("part", "levels")))["levels"].alias("levels"))
-    return pieces.join(levels, "piece").select("ids", "texts", "levels")
+    return pieces.join(levels, "piece", "left").select("ids", "texts", "known", "levels")
 
 
-def token_scores(tokens: np.ndarray, model: CountFilter | LookedUp, total: int, distinct: int) -> np.ndarray:
+def token_scores(tokens: np.ndarray, model: LookedUp, total: int, distinct: int) -> np.ndarray:
     """log10 of each token's probability after the one before it."""
     own, place = np.unique(tokens, return_inverse=True)
     counts = model.counts(own)[place]
@@ -293,23 +304,15 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     order = np.argsort(common["word"].to_numpy().view(np.uint64), kind="stable")
     known_words, known_counts = common["word"].to_numpy().view(np.uint64)[order], common["count"].to_numpy()[order]
     segments, shards = count_filter(texts)
-    small = (segments.agg(F.sum(F.octet_length("bits"))).first()[0] or 0) <= FILTER_BYTES
-    whole = CountFilter({row["shard"]: bytes(row["bits"]) for row in segments.collect()}, shards) if small else None
-    shared = spark.sparkContext.broadcast((known_words, np.log10(known_counts + 1.0), whole))
-
-    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            yield batch.column(0), batch.column(1), shared.value[2]
-
-    def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for ids, own, levels in zip(*batch.columns, strict=True):
-                yield ids.values, own.values, LookedUp(_grams_of(own.values), np.frombuffer(b"".join(levels.as_py()), np.uint8))
+    common_grams = spark.sparkContext.broadcast(CountFilter({row["shard"]: bytes(row["common"]) for row in segments.select("shard", "common").collect()}, shards))
+    common_words = spark.sparkContext.broadcast((known_words, np.log10(known_counts + 1.0)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, logs, _ = shared.value
+        known, logs = common_words.value
         row = TaskContext.get().partitionId() << 33
-        for ids, column, model in (in_batches if small else in_pieces)(batches):
+        for ids, texts, own, levels in (piece for batch in batches for piece in zip(*batch.columns, strict=True)):
+            ids, column = ids.values, texts.values
+            model = LookedUp(_grams_of(column), np.frombuffer(own.as_py(), np.uint8), np.frombuffer(b"".join(levels.as_py() or []), np.uint8))
             for start, end, tokens, first in tokens_of(column):
                 scores = np.add.reduceat(token_scores(tokens, model, total, distinct), first)
                 at = np.minimum(np.searchsorted(known, tokens), max(0, len(known) - 1))
@@ -325,8 +328,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                 row += n
 
     rows = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
-    asking = rows if small else _looked_up(_pieces(rows), segments, shards)
-    scored = stored(asking.mapInArrow(run, f"row long, doc_id {rows.dtypes[0][1]}, n_tokens long, n_common long, found double, score double, rest array<long>"), "scores")
+    pieces = _looked_up(_pieces(rows, common_grams, shards), segments, shards)
+    scored = stored(pieces.mapInArrow(run, f"row long, doc_id {rows.dtypes[0][1]}, n_tokens long, n_common long, found double, score double, rest array<long>"), "scores")
     rest = scored.select("row", F.explode("rest").alias("word")).join(counts, "word").groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare"))
     base = F.col("found") + F.coalesce("rare", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))
     return scored.drop("rest").join(rest, "row", "left").select(

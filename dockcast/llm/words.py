@@ -19,7 +19,9 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACES = np.zeros(256, bool)
 _SPACES[[0x20, *range(0x09, 0x0E)]] = True
-_PLAIN = np.arange(256, dtype=np.uint64)
+_LENGTH = np.uint64(0xA0761D6478BD642F)
+#: What each byte counts as in a hash: more than 0, so that a NUL makes a difference too.
+_PLAIN = np.arange(1, 257, dtype=np.uint64)
 _LOWER = _PLAIN.copy()
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _powers: dict[int, np.ndarray] = {}
@@ -81,7 +83,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
     sums = np.zeros(count + 1, np.uint64)
     np.cumsum(values[data] * _power(_BASE, count + 1)[:count], out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * _power(_INVERSE, count + 1)[starts]
-    return mixed(hashes + (ends - starts).astype(np.uint64))
+    return mixed(hashes + (ends - starts).astype(np.uint64) * _LENGTH)
 
 
 def split_words(column: pa.Array) -> Words:

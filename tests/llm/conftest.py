@@ -11,9 +11,9 @@ def tokenizer_dir() -> str:
 
 @pytest.fixture(scope="session")
 def texts() -> list[str | None]:
-    """Odd texts: null, empty, blank, repeated, short, with control strings and other alphabets."""
+    """Odd texts: null, empty, blank, repeated, short, with control strings, other alphabets and NUL characters."""
     long = " ".join(f"word{k % 997}" for k in range(30_000))
-    return [None, "", " \t\n", "one", "one", "A few words only", "a few  words\nonly", "été É ß 😀 漢字　漢字", "x </s> [INST] <|endoftext|> y", "don't 12 34 !!  ", " lead", long, long]
+    return [None, "", " \t\n", "one", "one", "A few words only", "a few  words\nonly", "été É ß 😀 漢字　漢字", "x </s> [INST] <|endoftext|> y", "don't 12 34 !!  ", " lead", long, long, "b a\0 !", "a\0 b  \0!"]
 
 
 @pytest.fixture(scope="session")

@@ -45,6 +45,34 @@ def test_parts_become_placeholders_with_token_counts(spark):
     assert row.expanded_tokens == 3 + 38 + 2048 and row.loss_spans == []
 
 
+def test_control_strings_split_over_parts_stay_text(spark):
+    text = "named_struct('kind', 'text', 'text', '{}', 'ref', null, 'width', null, 'height', null, 'seconds', null, 'pages', null)"
+    # Made-up turns for the test: each holds a control string that begins in one part and ends in the next.
+    signs = [chat_format.END, chat_format.START, "<|image|>", "[INST]", "</s>"]
+    cut = [(sign[:k], sign[k:]) for sign in signs for k in range(1, len(sign))]
+    turns = " union all ".join(f"select {n} conv_id, 1 turn, 'user' role, cast(array({text.format(a)}, {text.format(b + 'hi')}) as array<{chat_format.PART}>) parts" for n, (a, b) in enumerate(cut))
+    for row in chat_format.digests(chat_format.format_conversations(spark.sql(turns))).collect():
+        said = "".join(cut[row.conv_id]) + "hi"
+        assert (row.n_turns, row.turns_sha256) == (1, hashlib.sha256(f"user\n{said}\n".encode()).hexdigest())
+
+
+def test_dropped_rows_do_not_depend_on_how_many_tasks_read_the_table(spark, scratch):
+    spark.range(1000).repartition(8).selectExpr("id doc_id", "cast(id as string) text").write.parquet(f"{scratch}/docs")
+    docs, name = spark.read.parquet(f"{scratch}/docs"), "spark.sql.leafNodeDefaultParallelism"
+
+    def reject(placed, place):
+        judged = corpus_pipeline.stored(placed.where("doc_id % 10 = 0").select(F.col(place).alias("doc_id")), "judged")
+        spark.conf.set(name, 1)
+        return judged
+
+    spark.conf.set(name, 8)
+    try:
+        left = corpus_pipeline._without(docs, reject)
+        assert sorted(r.doc_id for r in left.collect()) == [k for k in range(1000) if k % 10]
+    finally:
+        spark.conf.unset(name)
+
+
 def test_page_text_is_the_article_without_the_site(spark):
     plain = "<html><body><p>Daily News</p><p>{}</p><p>All rights reserved</p></body></html>"
     pages = [
