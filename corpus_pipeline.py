@@ -28,10 +28,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def _without(docs: DataFrame, reject: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """``docs`` without the rows that ``reject`` gives the ids of. Rows are told apart by their
-    place in the table, since ids may repeat or be null."""
+    """``docs`` without the rows that ``reject`` gives the ids of. Rows are told apart by a number,
+    since ids may repeat or be null. The numbers are stored with the rows: counted anew, they would
+    depend on how many tasks read the table."""
     place = next(name for name in ("place", *(f"place_{k}" for k in range(len(docs.columns)))) if name not in docs.columns)
-    placed = docs.withColumn(place, F.monotonically_increasing_id())
+    placed = stored(docs.withColumn(place, F.monotonically_increasing_id()), "placed")
     rejected = stored(reject(placed, place).select(F.col("doc_id").alias(place)), "rejected")
     return placed.join(sized_broadcast(rejected), place, "left_anti").select(*docs.columns)
 
