@@ -128,20 +128,25 @@ def levels_of(counts: np.ndarray) -> np.ndarray:
     return np.searchsorted(LEVEL_STARTS, counts, "right")
 
 
-def _bits(keys: np.ndarray, level: np.ndarray | int, size: np.ndarray | int) -> Iterator[np.ndarray]:
-    """The places of (key, level) in a segment of ``size`` bits."""
-    first = words.mixed(keys.astype(np.uint64) * _STEP + np.asarray(level, np.uint64))
-    second = words.mixed(first + _STEP) | np.uint64(1)
-    for k in range(PROBES):
-        yield (first + np.uint64(k) * second) % np.asarray(size, np.uint64)
+def _hashes(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes of (key, level); the places of its bits are those of the first plus multiples of the second."""
+    first = words.mixed(keys.astype(np.uint64) * _STEP + np.uint64(level))
+    return first, words.mixed(first + _STEP)
+
+
+def _place(hashes: np.ndarray, size: np.ndarray | np.uint64) -> np.ndarray:
+    """A place among ``size`` bits for each hash."""
+    return (hashes >> np.uint64(32)) * size >> np.uint64(32)
 
 
 def _filter_of(keys: np.ndarray, levels: np.ndarray) -> bytes:
     """A segment that holds each key at all levels up to its own."""
     bits = np.zeros(max(64, -(-int(levels.sum()) * BITS_PER_ENTRY // 8) * 8), bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        for place in _bits(keys[levels >= level], level, len(bits)):
-            bits[place] = True
+        hashes, step = _hashes(keys[levels >= level], level)
+        for _ in range(PROBES):
+            bits[_place(hashes, np.uint64(len(bits)))] = True
+            hashes += step
     return np.packbits(bits).tobytes()
 
 
@@ -178,14 +183,15 @@ class CountFilter:
 
     def levels(self, shard: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The level of each key in the segment of its shard."""
-        sizes, begins = self.sizes[shard], self.begins[shard]
         level, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
+        sizes, begins = self.sizes[shard], self.begins[shard]
         for k in range(1, len(LEVEL_COUNTS)):
-            inside = np.ones(len(left), bool)
-            for place in _bits(keys[left], k, sizes[left]):
-                at = begins[left] + place
-                inside &= (self.data[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
-            left = left[inside]
+            hashes, step = _hashes(keys[left], k)
+            for _ in range(PROBES):
+                at = begins[left] + _place(hashes, sizes[left])
+                inside = (self.data[at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8) & 128).astype(bool)
+                left, step = left[inside], step[inside]
+                hashes = hashes[inside] + step
             if not len(left):
                 break
             level[left] = k
@@ -217,12 +223,25 @@ def _grams_of(column: pa.Array) -> np.ndarray:
     found = [np.array([_END])]
     for _, _, tokens, _ in tokens_of(column):
         found += [tokens, pairs_of(tokens)]
-    return np.unique(np.concatenate(found))
+    grams = np.sort(np.concatenate(found))  # many times faster than np.unique without counts
+    return grams[np.append(True, grams[1:] != grams[:-1])]
+
+
+def _packed(batch: pa.RecordBatch) -> bytes:
+    """Rows as compressed bytes, since they are stored and shuffled once."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(rows: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(rows.as_buffer()).read_next_batch()
 
 
 def _pieces(rows: DataFrame, common: Broadcast, shards: int) -> DataFrame:
-    """(piece, ids, texts, known): the rows, some at a time, under a number, with the levels of their
-    n-grams that every worker knows."""
+    """(piece, rows, known): the rows, some at a time, under a number, with the levels of their n-grams
+    that every worker knows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = TaskContext.get().partitionId() << 33
@@ -231,11 +250,11 @@ def _pieces(rows: DataFrame, common: Broadcast, shards: int) -> DataFrame:
                 own = batch.slice(start, end - start)
                 grams = _grams_of(own.column(1))
                 known = common.value.levels(shard_of(grams, shards).astype(np.int64), grams.astype(np.uint32)).astype(np.uint8)
-                whole = [pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), column) for column in own.columns]
-                yield pa.RecordBatch.from_arrays([pa.array([piece]), *whole, pa.array([known.tobytes()])], ["piece", "ids", "texts", "known"])
+                known = pa.record_batch({"known": known})
+                yield pa.RecordBatch.from_arrays([pa.array([piece]), pa.array([_packed(own)]), pa.array([_packed(known)])], ["piece", "rows", "known"])
                 piece += 1
 
-    return stored(rows.mapInArrow(run, f"piece long, ids array<{rows.dtypes[0][1]}>, texts array<string>, known binary"), "pieces")
+    return stored(rows.mapInArrow(run, "piece long, rows binary, known binary"), "pieces")
 
 
 def _looked_up(pieces: DataFrame, segments: DataFrame, shards: int) -> DataFrame:
@@ -243,8 +262,8 @@ def _looked_up(pieces: DataFrame, segments: DataFrame, shards: int) -> DataFrame
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece, texts, known in zip(*batch.columns, strict=True):
-                grams = _grams_of(texts.values)[np.frombuffer(known.as_py(), np.uint8) == 0]
+            for piece, rows, known in zip(*batch.columns, strict=True):
+                grams = _grams_of(_unpacked(rows).column(1))[_unpacked(known).column(0).to_numpy() == 0]
                 shard = shard_of(grams, shards)
                 parts, begins = np.unique(shard // np.uint64(SEGMENTS_TOGETHER), return_index=True)
                 low, place = grams.astype(np.uint32), (shard % np.uint64(SEGMENTS_TOGETHER)).astype(np.uint8)
@@ -265,11 +284,11 @@ def _looked_up(pieces: DataFrame, segments: DataFrame, shards: int) -> DataFrame
             levels += [found[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
         return pa.table({"piece": asked["piece"], "part": asked["part"], "levels": pa.array(levels, pa.binary())})
 
-    asked = pieces.select("piece", "texts", "known").mapInArrow(ask, "part int, piece long, keys binary, places binary")
+    asked = pieces.select("piece", "rows", "known").mapInArrow(ask, "part int, piece long, keys binary, places binary")
     held = segments.select("shard", "bits", F.floor(F.col("shard") / SEGMENTS_TOGETHER).cast("int").alias("part"))
     answers = asked.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(answer, "piece long, part int, levels binary")
     levels = answers.groupBy("piece").agg(F.sort_array(F.collect_list(F.struct("part", "levels")))["levels"].alias("levels"))
-    return pieces.join(levels, "piece", "left").select("ids", "texts", "known", "levels")
+    return pieces.join(levels, "piece", "left").select("rows", "known", "levels")
 
 
 def token_scores(tokens: np.ndarray, model: LookedUp, total: int, distinct: int) -> np.ndarray:
@@ -310,9 +329,9 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, logs = common_words.value
         row = TaskContext.get().partitionId() << 33
-        for ids, texts, own, levels in (piece for batch in batches for piece in zip(*batch.columns, strict=True)):
-            ids, column = ids.values, texts.values
-            model = LookedUp(_grams_of(column), np.frombuffer(own.as_py(), np.uint8), np.frombuffer(b"".join(levels.as_py() or []), np.uint8))
+        for whole, own, levels in (piece for batch in batches for piece in zip(*batch.columns, strict=True)):
+            ids, column = _unpacked(whole).columns
+            model = LookedUp(_grams_of(column), _unpacked(own).column(0).to_numpy(), np.frombuffer(b"".join(levels.as_py() or []), np.uint8))
             for start, end, tokens, first in tokens_of(column):
                 scores = np.add.reduceat(token_scores(tokens, model, total, distinct), first)
                 at = np.minimum(np.searchsorted(known, tokens), max(0, len(known) - 1))
