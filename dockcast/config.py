@@ -26,4 +26,7 @@ FETCH_BUDGET = 1000
 APPROX_PERCENTILE_ACCURACY = 10_000
 APPROX_DISTINCT_RSD = 0.01
 
+# Values a quantile sketch keeps at least; ranks are then off by less than 0.5 %.
+SKETCH_SIZE = 1000
+
 DEFAULT_SEED = 42

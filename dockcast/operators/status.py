@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockcast.config import APPROX_PERCENTILE_ACCURACY
+from dockcast.config import SKETCH_SIZE
 from dockcast.functions import minute_floor, reading_time
 from dockcast.operators.joins import sized_broadcast
 
@@ -87,37 +87,64 @@ def _zero_share(c: str) -> Column:
     return F.avg((F.col(c) == 0).cast("double"))
 
 
-def daily_station_availability(
-    readings: DataFrame, stations: DataFrame, approximate: bool = False
-) -> DataFrame:
-    """Per day and station name: median bikes and docks, share with none, and samples.
-
-    ``readings`` are all distinct parsed readings (every minute). Each takes the name of its
-    station in the release whose period holds its date, or null. Medians are exact unless
-    ``approximate``; for exact ones, readings are first counted by day, name and both values,
-    which are few, and the medians are taken over those counts.
-    """
+def named_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """``readings`` (all distinct parsed ones) with their date and the name of their station in the
+    release whose period holds it, or null."""
     periods = release_periods(stations)
     dated = readings.select(
         "station_id", "bikes_available", "docks_available", F.to_date("reading_time").alias("date")
     )
     with_release = assign_release(dated, "date", periods)
     names = sized_broadcast(stations.select("station_id", "release", "name"))
-    named = with_release.join(names, ["station_id", "release"], "left")
-    if approximate:
-        return named.groupBy("date", "name").agg(
-            F.percentile_approx("bikes_available", 0.5, APPROX_PERCENTILE_ACCURACY).cast("double").alias("bikes_median"),
-            F.percentile_approx("docks_available", 0.5, APPROX_PERCENTILE_ACCURACY).cast("double").alias("docks_median"),
-            _zero_share("bikes_available").alias("no_bikes_share"),
-            _zero_share("docks_available").alias("no_docks_share"),
-            F.count(F.lit(1)).alias("samples"),
-        )
+    return with_release.join(names, ["station_id", "release"], "left")
+
+
+def availability_sketches(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per day and station name, what is needed to summarise any number of days together: quantile
+    sketches of bikes and docks of some hundred bytes, and counts."""
+    parts = []
+    for name in ("bikes", "docks"):
+        value = F.col(f"{name}_available")
+        parts += [
+            F.kll_sketch_agg_bigint(value.cast("long"), F.lit(SKETCH_SIZE)).alias(f"{name}_sketch"),
+            F.count(value).alias(f"{name}_known"),
+            F.count_if(value == 0).alias(f"no_{name}"),
+        ]
+    return named_readings(readings, stations).groupBy("date", "name").agg(*parts, F.count(F.lit(1)).alias("samples"))
+
+
+def merge_sketches(sketches: DataFrame, period: Column) -> DataFrame:
+    """Sketches of days as sketches of longer periods, each dated with ``period``."""
+    merged = [F.kll_merge_agg_bigint(c).alias(c) if c.endswith("_sketch") else F.sum(c).alias(c) for c in sketches.columns if c not in ("date", "name")]
+    return sketches.groupBy(period.alias("date"), "name").agg(*merged)
+
+
+def sketched_availability(sketches: DataFrame) -> DataFrame:
+    """The availability summary from sketches: medians within about half a percent of the exact rank,
+    everything else exact."""
+
+    def median(name: str) -> Column:
+        found = F.kll_sketch_get_quantile_bigint(f"{name}_sketch", F.lit(0.5))
+        return F.when(F.col(f"{name}_known") > 0, found).cast("double").alias(f"{name}_median")
+
+    def share(name: str) -> Column:
+        return F.try_divide(F.col(f"no_{name}").cast("double"), F.col(f"{name}_known")).alias(f"no_{name}_share")
+
+    return sketches.select("date", "name", median("bikes"), median("docks"), share("bikes"), share("docks"), "samples")
+
+
+def daily_station_availability(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per day and station name: median bikes and docks, share with none, and samples.
+
+    Readings are first counted by day, name and both values, which are few, and the medians are
+    taken over those counts.
+    """
 
     def share(c: str) -> Column:
         known = F.sum(F.when(F.col(c).isNotNull(), F.col("n")))
         return F.try_divide(F.sum(F.when(F.col(c) == 0, F.col("n")).when(F.col(c).isNotNull(), 0)).cast("double"), known)
 
-    counted = named.groupBy("date", "name", "bikes_available", "docks_available").agg(F.count(F.lit(1)).alias("n"))
+    counted = named_readings(readings, stations).groupBy("date", "name", "bikes_available", "docks_available").agg(F.count(F.lit(1)).alias("n"))
     return counted.groupBy("date", "name").agg(
         F.percentile("bikes_available", 0.5, F.col("n")).alias("bikes_median"),
         F.percentile("docks_available", 0.5, F.col("n")).alias("docks_median"),

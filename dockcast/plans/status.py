@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockcast.operators import episodes, status
 from dockcast.plans.common import dimension, hourly, landing, out_dir, readings, stations, weather
@@ -20,11 +21,22 @@ def daily_station_availability(spark: SparkSession, tables_dir: str) -> DataFram
     return status.daily_station_availability(readings(spark, tables_dir), stations(spark, tables_dir))
 
 
-def approx_daily_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+def availability_sketches(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Writes each day's availability as mergeable sketches."""
+    target = out_dir(spark, tables_dir, "availability_sketches", out)
+    return write_table(status.availability_sketches(readings(spark, tables_dir), stations(spark, tables_dir)), f"{target}/daily")
+
+
+def approx_daily_availability(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The daily availability summary with approximate medians, for very long histories."""
-    return status.daily_station_availability(
-        readings(spark, tables_dir), stations(spark, tables_dir), approximate=True
-    )
+    return status.sketched_availability(availability_sketches(spark, tables_dir, out))
+
+
+def approx_monthly_availability(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The availability summary of whole months, merged from the sketches of their days, so that no
+    reading is looked at twice; ``date`` is the first of the month."""
+    monthly = status.merge_sketches(availability_sketches(spark, tables_dir, out), F.trunc("date", "month"))
+    return status.sketched_availability(monthly)
 
 
 def status_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

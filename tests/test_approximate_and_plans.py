@@ -11,6 +11,7 @@ from compare import normalised
 from dockcast.functions import mdy_date
 from dockcast.operators.trips import distinct_trips
 from dockcast.plans import scoring, status, trips
+from dockcast.operators.status import named_readings
 from dockcast.plans.common import readings, stations
 from dockcast.sources.landing import read_landing
 
@@ -68,6 +69,18 @@ def test_approx_daily_availability_medians(spark, small_dir):
         assert within_rank(b, 0.5, r["bikes_median"]) and within_rank(d, 0.5, r["docks_median"])
 
 
+def test_months_are_merged_from_days(spark, small_dir):
+    named = named_readings(readings(spark, small_dir), stations(spark, small_dir)).withColumn("date", F.trunc("date", "month"))
+    months = {(r["date"], r["name"]): r for r in named.groupBy("date", "name").agg(
+        F.collect_list("bikes_available").alias("b"), F.collect_list("docks_available").alias("d"), F.count("*").alias("n")).collect()}
+    merged = status.approx_monthly_availability(spark, small_dir).collect()
+    assert len(merged) == len(months) and max(r["n"] for r in months.values()) > 1000
+    for r in merged:
+        own = months[r["date"], r["name"]]
+        assert r["samples"] == own["n"] and r["no_bikes_share"] == (own["b"].count(0) / len(own["b"]) if own["b"] else None)
+        assert within_rank(own["b"], 0.5, r["bikes_median"]) and within_rank(own["d"], 0.5, r["docks_median"])
+
+
 def test_approx_distinct_zips(spark, small_dir):
     got = trips.approx_daily_distinct_zips(spark, small_dir).collect()
     exact = {r["date"]: r for r in trips.trips_with_daily_weather(spark, small_dir).groupBy("date").agg(
