@@ -70,10 +70,11 @@ def test_benchmark_windows_match_a_search_of_every_document(spark):
     items = [" ".join(draw.choices(vocabulary, k=n)) for n in (25, 12, 10, 3, 1, 40)] + ["", None, "?!"]
     documents = [" ".join(draw.choices(vocabulary, k=60)) for _ in range(30)]
     documents += [f"start, {items[0]} - END", items[0].upper(), f"{items[1]} {items[2]} {items[5]}", " ".join(items[0].split()[5:16]), "", None, items[2], items[2]]
+    documents += [f" {other} ".join(items[0].split()[3:15]) for other in ("new", "two new", "of the", "three new words")] + ["new " * 200 + items[5].replace(" ", " new ", 9) + " é" * 300]
     split = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
     want = []
     for k, text in enumerate(documents):
-        words, hit, names = split(text), set(), set()
+        words, hit, names, near = split(text), set(), set(), set()
         for name, item in enumerate(items):
             term = split(item)
             size = min(10, len(term))
@@ -82,12 +83,21 @@ def test_benchmark_windows_match_a_search_of_every_document(spark):
                 if tuple(words[i : i + size]) in windows:
                     hit.update(range(i, i + size))
                     names.add(str(name))
-        want.append((k, len(words), len(hit), len(names), hashlib.sha256(",".join(sorted(names)).encode()).hexdigest(), bool(hit)))
+            for window in windows:
+                ends = {i for i, word in enumerate(words) if word == window[0]}
+                for word in window[1:]:
+                    ends = {i + k for i in ends for k in (1, 2, 3) if i + k < len(words) and words[i + k] == word}
+                if ends:
+                    near.add(name)
+        want.append((k, len(words), len(hit), len(names), hashlib.sha256(",".join(sorted(names)).encode()).hexdigest(), bool(hit), len(near)))
+    assert sum(row[-1] > row[3] for row in want) > 3
     docs = spark.createDataFrame([(k, text, "x") for k, text in enumerate(documents)], "doc_id long, text string, term string")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     assert sorted(map(tuple, decontamination.contamination(docs, benchmark).collect())) == want
     assert decontamination.contamination(docs, benchmark.limit(0)).where("contaminated").count() == 0
     assert decontamination.contamination(docs.limit(0), benchmark).count() == 0
+    odd = spark.createDataFrame([(None, items[0]), (None, None), (7, items[0]), (7, items[0]), (7, "other words")], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.n_hit) for r in decontamination.contamination(odd, benchmark.where("item_id = 0")).collect()) == [(0, 0), (0, 25), (7, 0), (7, 25), (7, 25)]
 
 
 def test_neighbours_are_found_and_scored_exactly(spark):
