@@ -86,6 +86,26 @@ def test_page_text_is_the_article_without_the_site(spark):
     assert got == {1: article, 2: article, 3: "Story one", 4: "Story two", 5: "Daily News\nAlone\nAll rights reserved", 6: "", 7: "", 8: "cut off here", None: "no id"}
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<div class="page has-sidebar"><article>Story</article><div class="sidebar">Links</div></div>', "Story"),
+        ('<div class="sidebar"><article>Only story</article></div>', "Only story"),
+        ("<head><title>T</title><body><p>No end of head</p>", "No end of head"),
+        ('<main><div class="social-science">Text</div></main>', "Text"),
+        ('<article><div class="article-header"><h1>Title</h1></div><div class="header">By A</div><p>Text</p></article>', "Title\nBy A\nText"),
+        ("<article><a title=don't>all</a> words isn't <b>lost</b></article>", "all words isn't lost"),
+        ('<article><p>Text</p><p class="ad">Buy</p><button>Like</button><p>More</p><article class="comment">Nice</article></article>', "Text\nMore"),
+        ('<p>Story</p><section id="comments"><article>Nice</article></section>', "Story"),
+        ('<article><a title="a > b">x</a></article>' + "<a b=" * 2000, "x"),
+    ],
+)
+def test_markup_hides_only_what_whole_names_say(page, text):
+    lines = page_text.page_lines(page)
+    wanted = page_text.ARTICLE if any(region == page_text.ARTICLE for region, _ in lines) else page_text.PLAIN
+    assert "\n".join(line for region, line in lines if region == wanted) == text
+
+
 @pytest.mark.parametrize("group", [1, 2, 500])
 def test_page_text_depends_neither_on_copies_nor_on_tasks(spark, monkeypatch, group):
     monkeypatch.setattr(page_text, "GROUP_PAGES", group)
