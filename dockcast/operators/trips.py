@@ -208,3 +208,39 @@ def station_daily_usage(trips: DataFrame, hourly: DataFrame) -> DataFrame:
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
         F.try_divide(F.col("empty_hours").cast("double"), F.col("hours_read")).alias("empty_share"),
     )
+
+
+def lost_trips(loaded_trips: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Per station that was ever read without bikes: the trips that usually start there at the
+    weekday and hour of its empty hours, beside those that did, to show where more bikes would pay.
+
+    Usual departures are the mean over the station's hours with bikes. Empty hours whose weekday and
+    hour have none of those are only counted, as ``unknown_hours``. Readings without a count or with
+    a negative one say nothing. Trips and readings are counted by hour before they are joined.
+    """
+    hours = hourly.where("bikes_available >= 0").groupBy("station_id", "ts").agg(F.max(F.col("bikes_available") == 0).alias("empty"))
+    hour = F.timestamp_add("MINUTE", -F.minute("start_ts"), F.col("start_ts")).alias("ts")
+    departures = loaded_trips.select(F.col("start_terminal").alias("station_id"), hour).groupBy("station_id", "ts").agg(F.count(F.lit(1)).alias("departures"))
+    made = F.coalesce("departures", F.lit(0))
+    slots = (
+        hours.join(departures, ["station_id", "ts"], "left")
+        .groupBy("station_id", F.weekday("ts").alias("weekday"), F.hour("ts").alias("hour"))
+        .agg(
+            F.count_if("empty").alias("empty_hours"),
+            F.count_if(~F.col("empty")).alias("stocked_hours"),
+            F.sum(F.when(F.col("empty"), made).otherwise(0)).alias("actual"),
+            F.sum(F.when(F.col("empty"), 0).otherwise(made)).alias("usual"),
+        )
+    )
+    known = F.col("stocked_hours") > 0
+    expected = F.when(known, F.col("empty_hours") * F.col("usual") / F.col("stocked_hours")).otherwise(0.0)
+    return (
+        slots.where("empty_hours > 0")
+        .groupBy("station_id")
+        .agg(
+            F.sum("empty_hours").alias("empty_hours"),
+            F.sum(F.when(known, 0).otherwise(F.col("empty_hours"))).alias("unknown_hours"),
+            F.sum(expected).alias("expected_trips"),
+            F.sum(F.when(known, F.col("actual")).otherwise(0)).alias("actual_trips"),
+        )
+    )

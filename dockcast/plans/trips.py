@@ -73,3 +73,8 @@ def daily_trips_vs_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's daily trips beside how often it had no bikes at the top of the hour."""
     return ops.station_daily_usage(_trips(spark, tables_dir), hourly(spark, tables_dir))
+
+
+def lost_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips each station probably lost while it had no bikes."""
+    return ops.lost_trips(ops.load_trips(_trips(spark, tables_dir)), hourly(spark, tables_dir))
