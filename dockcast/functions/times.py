@@ -34,7 +34,7 @@ def _col(c: Column | str) -> Column:
 def reading_time(text: Column | str) -> Column:
     """Reading time to the second, or null when the text fits neither layout or is no real date."""
     t = _col(text)
-    return F.when(t.rlike(READING_LAYOUT), F.translate(t, "/", "-").try_cast("timestamp_ntz"))
+    return F.when(t.rlike(READING_LAYOUT), F.replace(t, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz"))
 
 
 def minute_floor(ts: Column | str) -> Column:

@@ -18,16 +18,25 @@ from dockcast.operators.joins import sized_broadcast
 READING_KEY = ["station_id", "bikes_available", "docks_available", "reading_time"]
 
 
+def timed_readings(status_readings: DataFrame) -> DataFrame:
+    """Readings with a parseable time, copies included.
+
+    The time is the only element of an exploded array, so that filters on it use the parsed value;
+    on a plain column they would be moved below it and parse every text again.
+    """
+    parsed = F.explode(F.array(reading_time("time"))).alias("reading_time")
+    return status_readings.select("station_id", "bikes_available", "docks_available", parsed).where(
+        F.col("reading_time").isNotNull()
+    )
+
+
 def parse_readings(status_readings: DataFrame) -> DataFrame:
     """Readings with a parseable time, each distinct reading once, whichever file it landed in.
 
     A reading is identified by station, both counts and its time to the second; copies that
     land days later in another release's file collapse into one.
     """
-    parsed = status_readings.select(
-        "station_id", "bikes_available", "docks_available", reading_time("time").alias("reading_time")
-    ).where(F.col("reading_time").isNotNull())
-    return parsed.dropDuplicates(READING_KEY)
+    return timed_readings(status_readings).dropDuplicates(READING_KEY)
 
 
 def hourly_readings(readings: DataFrame) -> DataFrame:
@@ -47,10 +56,8 @@ def load_hourly_status(status_readings: DataFrame) -> DataFrame:
     one station in the same minute both stay. Filtering on the minute before removing copies
     keeps the de-duplication shuffle to about a third of the readings.
     """
-    parsed = status_readings.select(
-        "station_id", "bikes_available", "docks_available", reading_time("time").alias("reading_time")
-    ).where(F.minute("reading_time") == 0)
-    return hourly_readings(parsed.dropDuplicates(READING_KEY))
+    on_the_hour = timed_readings(status_readings).where(F.minute("reading_time") == 0)
+    return hourly_readings(on_the_hour.dropDuplicates(READING_KEY))
 
 
 def release_periods(stations: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType, TimestampNTZType
 
-from dockcast.functions import minute_floor, reading_time
-from dockcast.operators.status import READING_KEY
+from dockcast.functions import minute_floor
+from dockcast.operators.status import READING_KEY, timed_readings
 from dockcast.plans.common import out_dir
 from dockcast.schemas import STATUS_READINGS
 from dockcast.sources.landing import stream_landing
@@ -28,10 +28,16 @@ STORED_STATUS = StructType(
     ]
 )
 
+# Bits of each count that a reading's packed number holds; 17 more hold the second of the day.
+COUNT_BITS = 23
+
+# Daily counts as stored, apart for each range of counts that readings are packed in.
 DAILY_COUNTS = StructType(
     [
         StructField("station_id", LongType()),
         StructField("date", DateType()),
+        StructField("bikes_above", IntegerType()),
+        StructField("docks_above", IntegerType()),
         StructField("readings", LongType()),
         StructField("no_bikes", LongType()),
         StructField("no_docks", LongType()),
@@ -40,12 +46,6 @@ DAILY_COUNTS = StructType(
 )
 
 
-def _parsed(stream: DataFrame) -> DataFrame:
-    return stream.select(
-        "station_id", "bikes_available", "docks_available", reading_time("time").alias("reading_time")
-    ).where(F.col("reading_time").isNotNull())
-
-
 def hourly_status_writer(spark: SparkSession, table: str):
     """The micro-batch function that appends new hourly readings to ``table``.
 
@@ -91,7 +91,7 @@ def stream_hourly_status(
     """
     target = out_dir(spark, tables_dir, "stream_hourly_status", out)
     table = f"{target}/status"
-    stream = _parsed(stream_landing(spark, tables_dir, "status_readings", max_files_per_trigger))
+    stream = timed_readings(stream_landing(spark, tables_dir, "status_readings", max_files_per_trigger))
     run(stream.writeStream.foreachBatch(hourly_status_writer(spark, table)), f"{target}/_checkpoint", trigger_once)
     stored = read_if_exists(spark, table, STORED_STATUS)
     if stored is None:
@@ -99,6 +99,31 @@ def stream_hourly_status(
     return stored.select("station_id", "ts", "bikes_available", "docks_available")
 
 
+def _packed() -> Column:
+    """A reading of a known station and day as one number: the second of the day and the low bits of
+    both counts. Two readings with equal ``_above`` are equal exactly if their numbers are."""
+    time = F.col("reading_time")
+    second = F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+    packed = F.shiftleft(second.cast("long"), 2 * COUNT_BITS)
+    for name, place in (("bikes_available", 0), ("docks_available", COUNT_BITS)):
+        low = F.coalesce(F.col(name), F.lit(0)).bitwiseAND(F.lit((1 << COUNT_BITS) - 1))
+        packed = packed.bitwiseOR(F.shiftleft(low.cast("long"), place))
+    return packed
+
+
+def _above() -> list[Column]:
+    """What ``_packed`` leaves out: the high bits of both counts, nearly always 0, or null for an
+    unknown count."""
+    return [F.shiftright(f"{name}_available", COUNT_BITS).alias(f"{name}_above") for name in ("bikes", "docks")]
+
+
+def _zeros(above: str, place: int) -> Column:
+    """How many of the packed readings in ``seen`` have a count of 0 at bit ``place``."""
+    mask = F.lit(((1 << COUNT_BITS) - 1) << place)
+    zeros = F.size(F.filter("seen", lambda packed: packed.bitwiseAND(mask) == 0))
+    return F.when(F.col(above) == 0, zeros).otherwise(0).cast("long")
+
+
 def stream_daily_availability_counts(
     spark: SparkSession,
     tables_dir: str,
@@ -108,19 +133,24 @@ def stream_daily_availability_counts(
 ) -> DataFrame:
     """Running daily counts of readings, empty and full readings per station from the stream.
 
-    De-duplication and the counts are Spark state kept in the checkpoint; each batch writes
-    the counts it changed, and the table's current value of a key is its newest write.
+    The distinct readings of each station and day are Spark state kept in the checkpoint, eight bytes
+    a reading; each batch writes the counts it changed, and the table's current value of a key is its
+    newest write.
     """
     target = out_dir(spark, tables_dir, "stream_daily_availability_counts", out)
     table = f"{target}/counts"
-    stream = _parsed(stream_landing(spark, tables_dir, "status_readings", max_files_per_trigger))
+    stream = timed_readings(stream_landing(spark, tables_dir, "status_readings", max_files_per_trigger))
     counts = (
-        stream.dropDuplicates(READING_KEY)
-        .groupBy("station_id", F.to_date("reading_time").alias("date"))
-        .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.count(F.when(F.col("bikes_available") == 0, 1)).alias("no_bikes"),
-            F.count(F.when(F.col("docks_available") == 0, 1)).alias("no_docks"),
+        stream.groupBy("station_id", F.to_date("reading_time").alias("date"), *_above())
+        .agg(F.collect_set(_packed()).alias("seen"))
+        .select(
+            "station_id",
+            "date",
+            "bikes_above",
+            "docks_above",
+            F.size("seen").cast("long").alias("readings"),
+            _zeros("bikes_above", 0).alias("no_bikes"),
+            _zeros("docks_above", COUNT_BITS).alias("no_docks"),
         )
     )
 
@@ -130,8 +160,8 @@ def stream_daily_availability_counts(
     run(counts.writeStream.outputMode("update").foreachBatch(write), f"{target}/_checkpoint", trigger_once)
     stored = read_if_exists(spark, table, DAILY_COUNTS)
     if stored is None:
-        return spark.createDataFrame([], DAILY_COUNTS).drop("batch_id")
+        return spark.createDataFrame([], DAILY_COUNTS).drop("bikes_above", "docks_above", "batch_id")
     newest = F.max_by(F.struct("readings", "no_bikes", "no_docks"), F.col("batch_id")).alias("c")
-    return stored.groupBy("station_id", "date").agg(newest).select(
-        "station_id", "date", "c.readings", "c.no_bikes", "c.no_docks"
-    )
+    current = stored.groupBy("station_id", "date", "bikes_above", "docks_above").agg(newest)
+    totals = [F.sum(f"c.{name}").alias(name) for name in ("readings", "no_bikes", "no_docks")]
+    return current.groupBy("station_id", "date").agg(*totals)

@@ -111,3 +111,18 @@ def test_empty_run_keeps_previous_export(spark, small_dir, scratch):
     assert first > 0
     assert scoring.publish_latest(stored.where("false"), export).count() == 0
     assert scoring.read_export(spark, export).count() == first
+
+
+def test_daily_counts_keep_one_state_row_per_station_and_day(spark, scratch):
+    """Readings made up for the test, with unknown, negative and very large counts, land twice."""
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    plain = [(7, minute % 3, 5, f"2024-03-01 10:{minute:02d}:01", "202408") for minute in range(60)]
+    odd = [(8, bikes, docks, "2024-03-01 10:00:00", "202408") for bikes in (0, -1, None, 1 << 23, 2**31 - 1) for docks in (0, None, -(2**31))]
+    schema = "station_id long, bikes_available int, docks_available int, time string, release string"
+    for rows in (plain[:40] + odd[:9], plain[20:] + odd[3:] + plain[:1]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing_path(tables, "status_readings"))
+        got = stream_daily_availability_counts(spark, tables, out)
+    assert sorted(tuple(r)[:1] + tuple(r)[2:] for r in got.collect()) == [(7, 60, 20, 0), (8, 15, 3, 5)]
+    states = spark.read.format("state-metadata").load(f"{out}/_checkpoint").select("operatorId").collect()
+    kept = [spark.read.format("statestore").option("operatorId", s[0]).load(f"{out}/_checkpoint").where("key.station_id = 7").count() for s in states]
+    assert sum(kept) == 1
