@@ -3,11 +3,12 @@
 A page is read as lines, one per block of text. Pages of a host with equal lines are reduced to one,
 and the rest are sorted by host and URL path, so the page with the nearest URL is next to it. The two
 pages' lines are aligned by their longest common subsequence, and what they share is the site's, not
-the page's, and is deleted.
+the page's, and is deleted. This holds for all pages, with an article element or without.
 
 Markup settles what comparing can't: lines inside navigation, footers, forms, comments and the like
 are never text even where their wording differs from page to page, and lines inside an article are
-the page's own even where a copy of it stands under another URL.
+the page's own even where a copy of it stands under another URL. Where there is no other page to
+compare with, a page's text is its article, if it has one.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.llm.common import read, stored
-from dockcast.operators.joins import sized_broadcast
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe|button|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>",
@@ -98,12 +98,22 @@ def page_lines(page: str) -> list[tuple[int, str]]:
     return [(hidden if region == HIDDEN else region, text) for region, text in lines]
 
 
-def shared(own: list[str], other: list[str]) -> set[int]:
-    """Which lines of ``own`` lie on a longest common subsequence with ``other``.
+def shared(own: list, other: list) -> set[int]:
+    """Which lines of ``own`` lie on a longest common subsequence with ``other``. Lines that only one
+    of them has are left out of the alignment, and a common beginning needs none."""
+    begin = 0
+    while begin < min(len(own), len(other)) and own[begin] == other[begin]:
+        begin += 1
+    in_own, in_other = set(own[begin:]), set(other[begin:])
+    places = [k for k in range(begin, len(own)) if own[k] in in_other]
+    aligned = _aligned([own[k] for k in places], [line for line in other[begin:] if line in in_own])
+    return {*range(begin), *(places[k] for k in aligned)}
 
-    One bit set per line of ``own`` says at which lines of ``other`` the common length grows.
-    """
-    at: dict[str, int] = {}
+
+def _aligned(own: list, other: list) -> set[int]:
+    """``shared`` of any two lists. One bit set per line of ``own`` says at which lines of ``other``
+    the common length grows."""
+    at: dict = {}
     for k, line in enumerate(other):
         at[line] = at.get(line, 0) | 1 << k
     every = (1 << len(other)) - 1
@@ -124,9 +134,9 @@ def shared(own: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def own_lines(lines: list[str], neighbours: list[list[str]]) -> list[str]:
-    """The lines that are the page's own, given other pages of the site, nearest first. The nearest
-    that has a line of its own decides; if none has, the nearest."""
+def own_lines(lines: list, neighbours: list[list]) -> list[bool] | None:
+    """Which lines are the page's own, given other pages of the site, nearest first. The nearest that
+    has a line of its own decides; if none has, the nearest. None if there are no other pages."""
     first = None
     for other in neighbours:
         common = shared(lines, other)
@@ -134,7 +144,7 @@ def own_lines(lines: list[str], neighbours: list[list[str]]) -> list[str]:
         if len(common) < len(other):
             first = common
             break
-    return [line for k, line in enumerate(lines) if k not in (first or ())]
+    return None if first is None else [k not in first for k in range(len(lines))]
 
 
 def _nearness(a: str, b: str) -> int:
@@ -146,68 +156,70 @@ def _nearness(a: str, b: str) -> int:
 
 
 def _numbered(pages: DataFrame) -> DataFrame:
-    """``pages`` (host, path, lines) with ``number``: their place by host and path, without gaps."""
-    ordered = pages.repartitionByRange("host", "path", F.xxhash64("lines")).sortWithinPartitions("host", "path", F.xxhash64("lines"))
-    placed = stored(ordered.withColumn("place", F.monotonically_increasing_id()), "places")
+    """``pages`` (host, path, key, lines) with ``number``: their place by host and path, without gaps."""
+    order = ["host", "path", "key"]
+    placed = stored(pages.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id()), "places")
     task, begins, total = F.shiftright("place", 33), [], 0
     for own, count in sorted(map(tuple, placed.groupBy(task).count().collect())):
         begins.append((own, total))
         total += count
     offsets = pages.sparkSession.createDataFrame(begins, "task long, begin long")
-    return placed.withColumn("task", task).join(F.broadcast(offsets), "task").select("host", "path", "lines", (F.col("begin") + F.col("place").bitwiseAND((1 << 33) - 1)).alias("number"))
+    return placed.withColumn("task", task).join(F.broadcast(offsets), "task").select(*order, "lines", (F.col("begin") + F.col("place").bitwiseAND((1 << 33) - 1)).alias("number"))
 
 
 def _compared(table: pa.Table) -> pa.Table:
-    """What is left of the pages of a group, which also has the page before and the one after it."""
-    rows = sorted(zip(*(table[c].to_pylist() for c in ("number", "inside", "host", "path", "lines")), strict=True))
-    lines = [row[4].split("\n") for row in rows]
+    """Which lines are their own of the pages of a group, which also has the page before and the one
+    after it."""
+    rows = sorted(zip(*(table[c].to_pylist() for c in ("number", "inside", "host", "path", "key", "lines")), strict=True))
     out: tuple[list, list, list] = ([], [], [])
-    for k, (_, inside, host, path, text) in enumerate(rows):
+    for k, (_, inside, host, path, key, lines) in enumerate(rows):
         if inside:
             near = [i for i in (k - 1, k + 1) if 0 <= i < len(rows) and rows[i][2] == host]
             near.sort(key=lambda i: -_nearness(rows[i][3], path))
-            for column, value in zip(out, (host, text, "\n".join(own_lines(lines[k], [lines[i] for i in near]))), strict=True):
+            for column, value in zip(out, (host, key, own_lines(lines, [rows[i][5] for i in near])), strict=True):
                 column.append(value)
-    return pa.table({name: pa.array(column, pa.string()) for name, column in zip(("host", "lines", "own"), out, strict=True)})
+    return pa.table({"host": pa.array(out[0], pa.string()), "key": pa.array(out[1], pa.string()), "own": pa.array(out[2], pa.list_(pa.bool_()))})
+
+
+def _lined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of pages that markup doesn't rule out, and which of them lie in an article."""
+    for batch in batches:
+        lines, article = [], []
+        for page in batch.column(4):
+            found = [(region == ARTICLE, text) for region, text in page_lines(page.as_py() or "") if region != CHROME]
+            lines.append([text for _, text in found])
+            article.append([inside for inside, _ in found])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(lines, pa.list_(pa.string())), pa.array(article, pa.list_(pa.bool_())), pa.array(map(any, article), pa.bool_())], ["page_id", "url", "host", "path", "lines", "article", "has_article"])
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per row of ``pages``: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
-    Pages without an article are compared with the pages of the host before and after them by path
-    whose lines differ from theirs, however the pages are dealt out to tasks. A page alone on its
-    host, or without URL, keeps all lines that markup does not rule out. A null or empty page has an
-    empty text.
+    Every page is compared with the pages of the host before and after it by path whose lines differ
+    from its own, however the pages are dealt out to tasks. A page alone on its host, or without URL,
+    keeps its article, or without one all lines that markup does not rule out. A null or empty page
+    has an empty text.
+
+    Pages are compared by hashes of their lines. They are parsed once for these and once more for
+    the texts, which takes less than storing all texts in between.
     """
     url = F.coalesce(pages[url_col], F.lit(""))
     host = F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     path = F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*([^?#]*)", 1)
     rows = pages.select(pages[id_col].alias("page_id"), pages[url_col].alias("url"), host.alias("host"), path.alias("path"), pages[html_col].alias("html"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            articles, plain = [], []
-            for page in batch.column(4):
-                lines = page_lines(page.as_py() or "")
-                has_article = any(region == ARTICLE for region, _ in lines)
-                articles.append("\n".join(text for region, text in lines if region == ARTICLE) if has_article else None)
-                plain.append("\n".join(text for region, text in lines if region == PLAIN))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(articles, pa.string()), pa.array(plain, pa.string())], ["page_id", "url", "host", "path", "article", "lines"])
-
-    parsed = stored(rows.mapInArrow(run, f"page_id {rows.dtypes[0][1]}, url string, host string, path string, article string, lines string"), "lines")
-    asks = F.col("article").isNull() & (F.col("lines") != "") & (F.col("host") != "")
-    asking = parsed.where(asks)
-    texts = parsed.where(~asks).select("page_id", "url", F.coalesce("article", "lines").alias("text"))
-    if not asking.isEmpty():
-        hosts = sized_broadcast(asking.select("host").distinct())
-        different = parsed.where(F.col("lines") != "").join(hosts, "host", "left_semi").groupBy("host", "lines").agg(F.min("path").alias("path"))
-        number = F.col("number")
-        groups = F.array_distinct(F.transform(F.array(F.greatest(number - 1, F.lit(0)), number, number + 1), lambda n: F.floor(n / GROUP_PAGES)))
-        dealt = _numbered(different).withColumn("group", F.explode(groups)).withColumn("inside", F.floor(number / GROUP_PAGES) == F.col("group"))
-        own = dealt.groupBy("group").applyInArrow(_compared, "host string, lines string, own string")
-        kept = own.select("host", F.sha2("lines", 256).alias("key"), "own")
-        compared = asking.withColumn("key", F.sha2("lines", 256)).join(kept, ["host", "key"])
-        texts = texts.union(compared.select("page_id", "url", F.col("own").alias("text")))
+    lined = rows.mapInArrow(_lined, f"page_id {rows.dtypes[0][1]}, url string, host string, path string, lines array<string>, article array<boolean>, has_article boolean")
+    parsed = lined.withColumn("key", F.sha2(F.array_join("lines", "\n"), 256))
+
+    hashes = F.transform("lines", lambda line: F.xxhash64(line))
+    comparable = parsed.where((F.size("lines") > 0) & (F.col("host") != "")).select("host", "path", "key", hashes.alias("lines"))
+    different = comparable.groupBy("host", "key").agg(F.min(F.struct("path", "lines")).alias("page")).select("host", "page.path", "key", "page.lines")
+    number = F.col("number")
+    groups = F.array_distinct(F.transform(F.array(F.greatest(number - 1, F.lit(0)), number, number + 1), lambda n: F.floor(n / GROUP_PAGES)))
+    dealt = _numbered(different).withColumn("group", F.explode(groups)).withColumn("inside", F.floor(number / GROUP_PAGES) == F.col("group"))
+    own = dealt.groupBy("group").applyInArrow(_compared, "host string, key string, own array<boolean>")
+
+    kept = F.filter("lines", lambda _, k: F.get("article", k) | F.coalesce(F.get("own", k), ~F.col("has_article")))
+    texts = parsed.join(own, ["host", "key"], "left").select("page_id", "url", F.array_join(kept, "\n").alias("text"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
 
 

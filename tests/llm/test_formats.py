@@ -121,6 +121,13 @@ def test_page_text_depends_neither_on_copies_nor_on_tasks(spark, monkeypatch, gr
     assert [r.text for r in sorted(got)] == stories
 
 
+def test_pages_with_an_article_are_compared_too(spark):
+    page = "<p>Daily News</p><p>{}</p><article><p>{}</p><p>Same words</p></article><p>All rights reserved</p>"
+    pages = [(k, f"http://a.example/{k}", page.format(f"Lead {k}", f"Story {k}")) for k in range(3)] + [(3, "http://b.example/", page.format("Lead", "Alone"))]
+    got = page_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert [r.text for r in sorted(got)] == [*(f"Lead {k}\nStory {k}\nSame words" for k in range(3)), "Alone\nSame words"]
+
+
 @pytest.mark.parametrize(("own", "other"), [("abcbdab", "bdcaba"), ("aaa", "aa"), ("abc", "xyz"), ("", "a"), ("xaybzc", "abc"), ("abcabc", "cbacba")])
 def test_shared_lines_are_a_longest_common_subsequence(own, other):
     found = sorted(page_text.shared(list(own), list(other)))
