@@ -44,6 +44,8 @@ GATHERED = 4 << 20
 #: task looks them up in.
 PIECE_BYTES = 4 << 20
 SEGMENTS_TOGETHER = 8
+#: Keys that are looked up in a filter at once.
+PROBED_KEYS = 1 << 18
 _END = np.uint64(0x5851F42D4C957F2D)
 _PAIR = np.uint64(0xD1342543DE82EF95)
 _STEP = np.uint64(0x2545F4914F6CDD1D)
@@ -182,8 +184,16 @@ class CountFilter:
         return LEVEL_COUNTS[self.levels(shard_of(grams, self.shards).astype(np.int64), grams.astype(np.uint32))]
 
     def levels(self, shard: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """The level of each key in the segment of its shard."""
-        level, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
+        """The level of each key in the segment of its shard. A key takes a hundred bytes while it is
+        looked up, so some are at a time."""
+        level = np.zeros(len(keys), np.uint8)
+        for start in range(0, len(keys), PROBED_KEYS):
+            end = start + PROBED_KEYS
+            level[start:end] = self._levels(shard[start:end], keys[start:end])
+        return level
+
+    def _levels(self, shard: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        level, left = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         sizes, begins = self.sizes[shard], self.begins[shard]
         for k in range(1, len(LEVEL_COUNTS)):
             hashes, step = _hashes(keys[left], k)
