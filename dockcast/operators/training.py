@@ -41,17 +41,17 @@ VECTOR_WEATHER_ORDER = [
 def joined_readings(hourly: DataFrame, dimension: DataFrame, weather: DataFrame) -> DataFrame:
     """Hourly readings with their station's dock count and city and that city's weather at ``ts``.
 
-    Unmatched readings drop; each (station_id, ts, bikes, docks) appears once. The station
-    dimension is broadcast; the weather join shuffles readings on (city, ts), and the
-    de-duplication groups on keys that include (city, ts), so it reuses that partitioning
-    instead of shuffling the readings a second time.
+    Unmatched readings drop; each (station_id, ts, bikes, docks) appears once, so ``hourly`` may
+    hold copies. The station dimension is broadcast, and readings are shuffled once, on (city, ts):
+    removing copies and the weather join both use that partitioning. Copies go before the weather
+    is added, while rows are narrow, and the weather, the far smaller side, is hashed, so the
+    readings needn't be sorted.
     """
     dim = sized_broadcast(dimension.select("station_id", "dock_count", "city"))
     w = weather.select("city", "ts", *MEASURES)
-    joined = hourly.join(dim, "station_id").join(w, ["city", "ts"])
-    return joined.dropDuplicates(["city", "ts", "station_id", "bikes_available", "docks_available"]).select(
-        *TRAINING_KEY, "dock_count", "city", *MEASURES
-    )
+    dealt = hourly.join(dim, "station_id").repartition("city", "ts")
+    once = dealt.dropDuplicates(["city", "ts", "station_id", "bikes_available", "docks_available"])
+    return once.join(w.hint("shuffle_hash"), ["city", "ts"]).select(*TRAINING_KEY, "dock_count", "city", *MEASURES)
 
 
 def weather_normalization_stats(joined: DataFrame) -> DataFrame:

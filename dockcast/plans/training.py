@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from dockcast.config import DEFAULT_SEED
 from dockcast.operators import model as model_ops
 from dockcast.operators import training as ops
-from dockcast.plans.common import dimension, hourly, out_dir, weather
+from dockcast.operators.status import hourly_readings, timed_readings
+from dockcast.plans.common import dimension, landing, out_dir, weather
 from dockcast.sources.landing import landing_fingerprint
 from dockcast.sources.tables import export_csv, write_table
 
@@ -17,7 +18,8 @@ from dockcast.sources.tables import export_csv, write_table
 def joined_table(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
     """Readings joined to station and weather, written once under ``work`` and read back, so
     the statistics and the training rows both start from stored files."""
-    joined = ops.joined_readings(hourly(spark, tables_dir), dimension(spark, tables_dir), weather(spark, tables_dir))
+    readings = hourly_readings(timed_readings(landing(spark, tables_dir, "status_readings")))
+    joined = ops.joined_readings(readings, dimension(spark, tables_dir), weather(spark, tables_dir))
     return write_table(joined, f"{work}/joined")
 
 
@@ -30,11 +32,11 @@ def training_table(spark: SparkSession, tables_dir: str, work: str) -> tuple[Dat
 
 
 def build_training_table(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Writes the labelled training table and exports it as CSV with a header."""
+    """Writes the labelled training table and exports it as gzipped CSV with a header."""
     target = out_dir(spark, tables_dir, "build_training_table", out)
     rows, _ = training_table(spark, tables_dir, target)
     stored = write_table(rows, f"{target}/training")
-    export_csv(stored, f"{target}/training_csv", header=True)
+    export_csv(stored, f"{target}/training_csv", header=True, compression="gzip")
     return stored
 
 
@@ -103,14 +105,14 @@ def train_model(
 ) -> tuple[str, DataFrame]:
     """Trains and stores the classifier; returns (model version path, one-row report).
 
-    The training table is exported as CSV; the sampled feature table is written before the
+    The training table is exported as gzipped CSV; the sampled feature table is written before the
     fit, so the optimiser's iterations re-read stored files instead of re-running joins.
     Fails with a clear error, saving nothing, when either label is absent.
     """
     target, inputs = out_dir(spark, tables_dir, "train_no_bikes_model", out), _inputs(spark, tables_dir)
     rows, stats = training_table(spark, tables_dir, target)
     training = write_table(rows, f"{target}/training")
-    export_csv(training, f"{target}/training_csv", header=True)
+    export_csv(training, f"{target}/training_csv", header=True, compression="gzip")
     balance = ops.class_balance(training).first()
     if not balance["positives"] or not balance["negatives"]:
         raise ValueError(

@@ -29,15 +29,15 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: str) -> None:
+def write_partitions(df: DataFrame, path: str, partition_by: str, clustered: bool = False) -> None:
     """Replaces only the partitions present in ``df``; all other partitions stay as they are.
 
     Rerunning with the same rows rewrites the same partitions, so the write is idempotent.
     Rows are clustered by the partition column first, so a partition isn't one small file per
-    task; adaptive execution lets several tasks write a large one.
+    task; adaptive execution lets several tasks write a large one. ``clustered`` says that they are.
     """
     (
-        df.hint("rebalance", partition_by)
+        (df if clustered else df.hint("rebalance", partition_by))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
@@ -53,10 +53,10 @@ _WRITE_CSV = {**_CSV, "nullValue": "", "emptyValue": '""'}
 _READ_CSV = {**_CSV, "nullValue": "\0", "emptyValue": "", "multiLine": True}
 
 
-def export_csv(df: DataFrame, path: str, header: bool) -> None:
+def export_csv(df: DataFrame, path: str, header: bool, compression: str = "none") -> None:
     """Overwrites a CSV export. A text that holds the delimiter, a quote or a line break is quoted, an
     empty text is a pair of quotes and a null is an empty field."""
-    df.write.mode("overwrite").options(**_WRITE_CSV).option("header", header).csv(path)
+    df.write.mode("overwrite").options(**_WRITE_CSV).option("header", header).csv(path, compression=compression)
 
 
 def read_csv_export(

@@ -114,3 +114,10 @@ def test_documents_that_repeat_a_key_are_used(spark):
     assert [(r["latitude"], r["temperature"]) for r in weather.load_weather_history(docs).collect()] == [(3.0, 2.5)]
     replies = spark.createDataFrame([("r", "X", body), ("r", "Y", body + " rest")], "run_id string, city string, body string")
     assert [(r["city"], r["temperature"]) for r in flatten_forecast_replies(replies).collect()] == [("X", 2.5)]
+
+
+def test_training_export_is_compressed_and_whole(spark, small_dir, scratch):
+    rows = plans.build_training_table(spark, small_dir, scratch)
+    export = f"{scratch}/training_csv"
+    assert {f.rsplit(".", 2)[1:] == ["csv", "gz"] for f in os.listdir(export) if f.startswith("part-")} == {True}
+    assert spark.read.option("header", True).csv(export).count() == rows.count() > 0
