@@ -13,6 +13,9 @@ from dockcast.operators.training import z_columns
 from dockcast.operators.weather import documents, parsing
 from dockcast.schemas import FORECAST_MEASURES, PREDICTIONS
 
+# Predictions of one run that a task makes and writes, about.
+PREDICTIONS_PER_TASK = 1_000_000
+
 FORECAST_KEY = ["run_id", "city", "date", "time"]
 
 # Reply entry fields of a forecast and their snake_case names, in the forecast table's order.
@@ -122,6 +125,15 @@ def forecast_error_by_lead(forecast_rows: DataFrame, weather: DataFrame) -> Data
     )
 
 
+def by_run(forecasts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """``forecasts`` dealt to tasks by run; a run with many station-hours goes to several tasks."""
+    hours = forecasts.groupBy("run_id").count().agg(F.max("count")).first()[0] or 0
+    stations = dimension.groupBy("city").count().agg(F.max("count")).first()[0] or 0
+    part = F.pmod(F.xxhash64("city", "ts"), F.lit(1 + hours * stations // PREDICTIONS_PER_TASK))
+    tasks = int(forecasts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return forecasts.repartition(tasks, "run_id", part)
+
+
 def score_forecasts(
     forecast_rows: DataFrame,
     dimension: DataFrame,
@@ -132,13 +144,14 @@ def score_forecasts(
     """Every station of a city scored for every forecast hour of every run in ``forecast_rows``.
 
     The station dimension (one row per station) is broadcast after a size check and fanned
-    out by city. ``stats`` are the stored training statistics, never recomputed here.
+    out by city. ``stats`` are the stored training statistics, never recomputed here. Rows come
+    clustered by run: the forecasts are, before each is copied for every station.
     """
     f = distinct_forecasts(forecast_rows).select(
         "run_id", "city", date_time_ts("date", "time").alias("ts"), *FORECAST_MEASURES
     )
     dim = sized_broadcast(dimension.select("station_id", "name", "city", "dock_count"))
-    fanned = f.join(dim, "city").select("*", *z_columns(stats), F.weekday("ts").alias("day_of_week"))
+    fanned = by_run(f, dim).join(dim, "city").select("*", *z_columns(stats), F.weekday("ts").alias("day_of_week"))
     return fanned.select("*", predict(weights, intercept).alias("prediction")).select(*PREDICTIONS.fieldNames())
 
 

@@ -40,7 +40,7 @@ def score_runs(
     else:
         weights, intercept = model_ops.load_weights(spark, version)
     preds = ops.score_forecasts(forecasts, dimension(spark, tables_dir), stats, weights, intercept)
-    write_partitions(preds, predictions_path, "run_id")
+    write_partitions(preds, predictions_path, "run_id", clustered=True)
 
 
 def score_forecast_run(

@@ -3,10 +3,11 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from dockcast.operators import model, training, weather
+from dockcast.operators import forecast, model, training, weather
 from dockcast.operators.forecast import flatten_forecast_replies
 from dockcast.plans import scoring, shortages
 from dockcast.plans import training as plans
@@ -116,6 +117,24 @@ def test_documents_that_repeat_a_key_are_used(spark):
     assert [(r["city"], r["temperature"]) for r in flatten_forecast_replies(replies).collect()] == [("X", 2.5)]
 
 
+@pytest.mark.parametrize(("most", "tasks"), [(1_000_000, 1), (20, 2)])
+def test_predictions_come_clustered_by_run(spark, monkeypatch, most, tasks):
+    monkeypatch.setattr(forecast, "PREDICTIONS_PER_TASK", most)
+    hours = [(f"2024-03-0{run}-00-00", "X", "2024-03-09", f"{hour:02d}:00", *[1.0] * 6) for run in range(1, 7) for hour in range(20)]
+    rows = spark.createDataFrame(hours, "run_id string, city string, date string, time string, " + ", ".join(f"{m} double" for m in FORECAST_MEASURES))
+    stations = spark.createDataFrame([(1, "A", "X", 10), (2, "B", "X", 10)], "station_id long, name string, city string, dock_count int")
+    stats = training.weather_normalization_stats(rows)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        scored = forecast.score_forecasts(rows, stations, stats, *model.fixed_weights())
+        found = scored.select("run_id", F.spark_partition_id().alias("task")).groupBy("run_id").agg(F.count("*"), F.count_distinct("task")).collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert len(found) == 6 and all(r[1] == 40 and r[2] <= tasks + (tasks > 1) for r in found)
+    assert max(r[2] for r in found) >= tasks
+
+
 def test_training_export_is_compressed_and_whole(spark, small_dir, scratch):
     rows = plans.build_training_table(spark, small_dir, scratch)
     export = f"{scratch}/training_csv"
