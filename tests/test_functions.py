@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from dockcast.operators.status import load_hourly_status
 from dockcast.functions import (
     city_key,
     city_label,
@@ -88,3 +89,10 @@ def test_date_time_ts(spark):
 def test_weekday_monday_is_zero(spark):
     df = spark.createDataFrame([(dt.date(2013, 8, 29),), (dt.date(2024, 1, 1),)], "d date")
     assert [r[0] for r in df.select(F.weekday("d")).collect()] == [3, 0]
+
+
+def test_reading_times_are_parsed_once(spark):
+    rows = spark.createDataFrame([(1, 2, 3, "2024/03/01 10:00:00", "r"), (1, 2, 3, "2024-03/01 10:00:00", "r")], "station_id long, bikes_available int, docks_available int, time string, release string")
+    hourly = load_hourly_status(rows)
+    assert hourly._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+    assert hourly.count() == 1
