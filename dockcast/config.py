@@ -17,6 +17,9 @@ BOARD_SLOTS = 12
 # planner and adaptive execution, which fall back to a shuffle join.
 DIMENSION_BROADCAST_ROWS = 200_000
 
+# Rows that a task of a large shuffle takes, about, so that its memory doesn't grow with the tables.
+ROWS_PER_TASK = 500_000
+
 # Default weather history range and fetch budget (requests per run).
 HISTORY_START = "2023-09-01"
 HISTORY_END = "2025-09-09"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.config import STATION_SLOTS, WEEKDAYS
-from dockcast.operators.joins import sized_broadcast
+from dockcast.operators.joins import dealt, sized_broadcast
 
 TRAINING_KEY = ["station_id", "ts", "bikes_available", "docks_available"]
 MEASURES = ["temperature", "humidity", "pressure", "visibility", "precip_intensity", "wind_speed"]
@@ -38,19 +38,21 @@ VECTOR_WEATHER_ORDER = [
 ]
 
 
-def joined_readings(hourly: DataFrame, dimension: DataFrame, weather: DataFrame) -> DataFrame:
+def joined_readings(
+    hourly: DataFrame, dimension: DataFrame, weather: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Hourly readings with their station's dock count and city and that city's weather at ``ts``.
 
     Unmatched readings drop; each (station_id, ts, bikes, docks) appears once, so ``hourly`` may
-    hold copies. The station dimension is broadcast, and readings are shuffled once, on (city, ts):
+    hold copies. The station dimension is broadcast, and readings are shuffled once, on (city, ts), to ``tasks`` tasks:
     removing copies and the weather join both use that partitioning. Copies go before the weather
     is added, while rows are narrow, and the weather, the far smaller side, is hashed, so the
     readings needn't be sorted.
     """
     dim = sized_broadcast(dimension.select("station_id", "dock_count", "city"))
-    w = weather.select("city", "ts", *MEASURES)
-    dealt = hourly.join(dim, "station_id").repartition("city", "ts")
-    once = dealt.dropDuplicates(["city", "ts", "station_id", "bikes_available", "docks_available"])
+    w = dealt(weather.select("city", "ts", *MEASURES), tasks, "city", "ts")
+    located = dealt(hourly.join(dim, "station_id"), tasks, "city", "ts")
+    once = located.dropDuplicates(["city", "ts", "station_id", "bikes_available", "docks_available"])
     return once.join(w.hint("shuffle_hash"), ["city", "ts"]).select(*TRAINING_KEY, "dock_count", "city", *MEASURES)
 
 

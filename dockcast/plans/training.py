@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dockcast.config import DEFAULT_SEED
 from dockcast.operators import model as model_ops
 from dockcast.operators import training as ops
+from dockcast.operators.joins import tasks_for
 from dockcast.operators.status import hourly_readings, timed_readings
 from dockcast.plans.common import dimension, landing, out_dir, weather
 from dockcast.sources.landing import landing_fingerprint
@@ -18,8 +19,9 @@ from dockcast.sources.tables import export_csv, write_table
 def joined_table(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
     """Readings joined to station and weather, written once under ``work`` and read back, so
     the statistics and the training rows both start from stored files."""
-    readings = hourly_readings(timed_readings(landing(spark, tables_dir, "status_readings")))
-    joined = ops.joined_readings(readings, dimension(spark, tables_dir), weather(spark, tables_dir))
+    landed = landing(spark, tables_dir, "status_readings")
+    readings = hourly_readings(timed_readings(landed))
+    joined = ops.joined_readings(readings, dimension(spark, tables_dir), weather(spark, tables_dir), tasks_for(landed))
     return write_table(joined, f"{work}/joined")
 
 
