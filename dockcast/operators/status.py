@@ -1,7 +1,7 @@
 """Dock readings: parsing, de-duplication, the hourly status table and availability summaries.
 
 Readings are the largest table, and one station may send a large share of them. Nothing
-here partitions readings by station alone: de-duplication hashes on the whole reading,
+here partitions readings by station alone: they are dealt by station and day, or city and hour,
 summaries aggregate partially before their shuffle, and station attributes arrive through
 a size-checked broadcast of the (small) station dimension.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dockcast.config import SKETCH_SIZE
 from dockcast.functions import minute_floor, reading_time
-from dockcast.operators.joins import sized_broadcast
+from dockcast.operators.joins import dealt, sized_broadcast
 
 READING_KEY = ["station_id", "bikes_available", "docks_available", "reading_time"]
 
@@ -30,13 +30,25 @@ def timed_readings(status_readings: DataFrame) -> DataFrame:
     )
 
 
-def parse_readings(status_readings: DataFrame) -> DataFrame:
-    """Readings with a parseable time, each distinct reading once, whichever file it landed in.
+def timed_on_the_hour(status_readings: DataFrame) -> DataFrame:
+    """``timed_readings`` of minute 00. Both layouts have the minute at the same place, so the other
+    times, about two thirds, needn't be parsed."""
+    return timed_readings(status_readings.where(F.substring("time", 15, 2) == "00"))
+
+
+def dated(readings: DataFrame) -> DataFrame:
+    """``readings`` with their ``date``, which parsed ones have."""
+    return readings if "date" in readings.columns else readings.withColumn("date", F.to_date("reading_time"))
+
+
+def parse_readings(status_readings: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Readings with a parseable time and their date, each distinct reading once, whichever file it landed in.
 
     A reading is identified by station, both counts and its time to the second; copies that
-    land days later in another release's file collapse into one.
+    land days later in another release's file collapse into one. Readings come dealt by station
+    and date to ``tasks`` tasks, so summaries of station-days need no other shuffle of them.
     """
-    return timed_readings(status_readings).dropDuplicates(READING_KEY)
+    return dealt(dated(timed_readings(status_readings)), tasks, "station_id", "date").dropDuplicates(["date", *READING_KEY])
 
 
 def hourly_readings(readings: DataFrame) -> DataFrame:
@@ -49,15 +61,14 @@ def hourly_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def load_hourly_status(status_readings: DataFrame) -> DataFrame:
+def load_hourly_status(status_readings: DataFrame, tasks: int | None = None) -> DataFrame:
     """The hourly status table: distinct readings from minute 00 of each hour.
 
     Both time layouts are parsed and neither release is dropped. Two different readings of
     one station in the same minute both stay. Filtering on the minute before removing copies
     keeps the de-duplication shuffle to about a third of the readings.
     """
-    on_the_hour = timed_readings(status_readings).where(F.minute("reading_time") == 0)
-    return hourly_readings(on_the_hour.dropDuplicates(READING_KEY))
+    return hourly_readings(dealt(timed_on_the_hour(status_readings), tasks, *READING_KEY).dropDuplicates(READING_KEY))
 
 
 def release_periods(stations: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.config import LOCAL_TIMEZONE
+from dockcast.operators.joins import tasks_for
 from dockcast.operators.stations import latest_station_dimension, load_station_snapshots
 from dockcast.operators.status import load_hourly_status, parse_readings
 from dockcast.operators.weather import load_weather_history
@@ -29,11 +30,13 @@ def dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_readings(landing(spark, tables_dir, "status_readings"))
+    landed = landing(spark, tables_dir, "status_readings")
+    return parse_readings(landed, tasks_for(landed))
 
 
 def hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_hourly_status(landing(spark, tables_dir, "status_readings"))
+    landed = landing(spark, tables_dir, "status_readings")
+    return load_hourly_status(landed, tasks_for(landed))
 
 
 def weather(spark: SparkSession, tables_dir: str, tz: str = LOCAL_TIMEZONE) -> DataFrame:

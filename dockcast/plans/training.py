@@ -10,25 +10,29 @@ from dockcast.config import DEFAULT_SEED
 from dockcast.operators import model as model_ops
 from dockcast.operators import training as ops
 from dockcast.operators.joins import tasks_for
-from dockcast.operators.status import hourly_readings, timed_readings
+from dockcast.operators.status import hourly_readings, timed_on_the_hour
 from dockcast.plans.common import dimension, landing, out_dir, weather
 from dockcast.sources.landing import landing_fingerprint
 from dockcast.sources.tables import export_csv, write_table
 
 
-def joined_table(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
-    """Readings joined to station and weather, written once under ``work`` and read back, so
-    the statistics and the training rows both start from stored files."""
+def joined_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings joined to station and weather."""
     landed = landing(spark, tables_dir, "status_readings")
-    readings = hourly_readings(timed_readings(landed))
-    joined = ops.joined_readings(readings, dimension(spark, tables_dir), weather(spark, tables_dir), tasks_for(landed))
-    return write_table(joined, f"{work}/joined")
+    readings = hourly_readings(timed_on_the_hour(landed))
+    return ops.joined_readings(readings, dimension(spark, tables_dir), weather(spark, tables_dir), tasks_for(landed))
+
+
+def training_stats(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
+    """The statistics alone, stored under ``work``; the joined readings aren't stored for them."""
+    return write_table(ops.weather_normalization_stats(joined_readings(spark, tables_dir)), f"{work}/stats")
 
 
 def training_table(spark: SparkSession, tables_dir: str, work: str) -> tuple[DataFrame, DataFrame]:
     """(training rows, statistics) for the landing tables in ``tables_dir``. The statistics are
-    computed once and stored, so training rows and saved models use the same values."""
-    joined = joined_table(spark, tables_dir, work)
+    computed once and stored, so training rows and saved models use the same values; both start
+    from the joined readings as stored under ``work``."""
+    joined = write_table(joined_readings(spark, tables_dir), f"{work}/joined")
     stats = write_table(ops.weather_normalization_stats(joined), f"{work}/stats")
     return ops.training_rows(joined, stats), stats
 
@@ -56,7 +60,7 @@ def _inputs(spark: SparkSession, tables_dir: str) -> str:
 def save_fixed_model(spark: SparkSession, tables_dir: str, out: str | None = None) -> str:
     """Stores new training statistics with the fixed weights; returns the version."""
     store, inputs = out_dir(spark, tables_dir, "fixed_models", out), _inputs(spark, tables_dir)
-    _, stats = training_table(spark, tables_dir, store)
+    stats = training_stats(spark, tables_dir, store)
     return model_ops.save_model(model_ops.new_version(f"{store}/fixed"), stats, weights=model_ops.fixed_weights(), inputs=inputs)
 
 

@@ -10,7 +10,7 @@ from dockcast.operators.forecast import FORECAST_KEY
 from dockcast.operators.model import fixed_weights, latest_version, new_version, save_model
 from dockcast.plans.common import out_dir
 from dockcast.plans.scoring import publish_latest, read_predictions, score_runs
-from dockcast.plans.training import training_table
+from dockcast.plans.training import training_stats
 from dockcast.schemas import FORECAST_ROWS, PREDICTIONS
 from dockcast.sources.landing import stream_landing
 from dockcast.sources.tables import read_if_exists
@@ -26,7 +26,7 @@ def fixed_model(spark: SparkSession, tables_dir: str, target: str) -> str:
     known = latest_version(spark, store)
     if known:
         return known
-    _, stats = training_table(spark, tables_dir, f"{target}/training_work")
+    stats = training_stats(spark, tables_dir, f"{target}/training_work")
     return save_model(new_version(store), stats, weights=fixed_weights())
 
 
