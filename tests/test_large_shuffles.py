@@ -24,3 +24,12 @@ def shuffles(df):
 def test_statistics_alone_do_not_store_the_joined_readings(spark, small_dir, scratch):
     version = training.save_fixed_model(spark, small_dir, scratch)
     assert os.path.isdir(version) and not os.path.exists(f"{scratch}/joined")
+
+
+def test_tasks_grow_with_the_rows(landed, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    assert joins.tasks_for(landed) == 30
+    dealt = []
+    monkeypatch.setattr(cleaning, "dealt", lambda df, tasks, *keys: dealt.append(tasks) or joins.dealt(df, tasks, *keys))
+    assert cleaning.release_profile(landed).first()[:] == ("202402", 290, 240, 0, 290 * 19)
+    assert dealt == [30]
