@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dockcast.config import DEFAULT_SEED
 from dockcast.operators import model as model_ops
 from dockcast.operators import training as ops
+from dockcast.operators.joins import tasks_for
 from dockcast.operators.stations import latest_station_dimension
 from dockcast.plans.common import out_dir
 from dockcast.plans.etl import run_etl
@@ -83,8 +84,7 @@ def backtest_no_bikes_model(spark: SparkSession, tables_dir: str, out: str | Non
     releases = sorted(r[0] for r in stations.select("release").distinct().collect() if r[0])
     if len(releases) < 2:
         return spark.createDataFrame([], BACKTEST)
-    joined = ops.joined_readings(
-        read_table(spark, f"{target}/status"), latest_station_dimension(stations), read_table(spark, f"{target}/weather")
-    )
+    hourly, weather = (read_table(spark, f"{target}/{name}") for name in ("status", "weather"))
+    joined = ops.joined_readings(hourly, latest_station_dimension(stations), weather, tasks_for(hourly))
     dated = write_table(joined.withColumn("release", release_of("ts", releases)), f"{target}/joined", partition_by=["release"])
     return reduce(DataFrame.unionByName, [backtest_release(dated, r, f"{target}/{r}", seed) for r in releases[1:]])
