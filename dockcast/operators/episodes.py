@@ -3,8 +3,8 @@
 A window over a station's whole history would put every reading of a busy station into one
 task. Instead the runs are found in two levels:
 
-1. Within each (station, day) bucket, a window finds the runs and their recovery time. Runs
-   that neither start at the bucket's first reading nor end at its last are complete.
+1. Within each (station, day) bucket, a window finds the first and last reading of each run and of
+   the bucket; the others are dropped at once. Runs that neither start at the bucket's first reading nor end at its last are complete.
 2. Only runs that touch a bucket edge (at most two per station-day) are stitched across
    consecutive buckets of the same station, using one summary row per station-day.
 
@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockcast.operators.status import dated
+
 
 def empty_station_episodes(readings: DataFrame) -> DataFrame:
     """One row per episode: station_id, started, ended, readings, recovered.
@@ -31,27 +33,36 @@ def empty_station_episodes(readings: DataFrame) -> DataFrame:
     (one row per run and one per station-day), which is checkpointed to the shared folder
     before the stitching level reads it twice.
     """
-    r = readings.where(F.col("bikes_available").isNotNull()).select(
+    r = dated(readings).where(F.col("bikes_available").isNotNull()).select(
         "station_id",
         "reading_time",
         "bikes_available",
         "docks_available",
-        F.to_date("reading_time").alias("day"),
+        F.col("date").alias("day"),
         (F.col("bikes_available") == 0).alias("empty"),
     )
     order = [F.col("reading_time"), F.col("bikes_available"), F.col("docks_available").asc_nulls_first()]
     w = Window.partitionBy("station_id", "day").orderBy(*order)
-    w_all = Window.partitionBy("station_id", "day")
-    marked = r.select(
-        "*",
+    before, after = F.lag("empty").over(w), F.lead("empty").over(w)
+    placed = r.select(
+        "station_id",
+        "day",
+        "reading_time",
+        "empty",
         F.row_number().over(w).alias("pos"),
-        F.count(F.lit(1)).over(w_all).alias("size"),
+        before.alias("before"),
+        after.alias("after"),
         F.lead("reading_time").over(w).alias("next_time"),
-        (F.col("empty") & ~F.coalesce(F.lag("empty").over(w), F.lit(False))).cast("int").alias("_start"),
     )
-    with_run = marked.select(
+    # Only a run's first and last reading and those of the station-day count from here on.
+    starts = F.col("empty") & ~F.coalesce("before", F.lit(False))
+    ends = F.col("empty") & ~F.coalesce("after", F.lit(False))
+    marks = placed.where(F.col("before").isNull() | F.col("after").isNull() | starts | ends)
+    along = Window.partitionBy("station_id", "day").orderBy("pos")
+    w_all = Window.partitionBy("station_id", "day")
+    with_run = marks.select(
         "*",
-        F.sum("_start").over(w).alias("run"),
+        F.sum(starts.cast("int")).over(along).alias("run"),
         F.min("reading_time").over(w_all).alias("first_time"),
         F.min_by("empty", "pos").over(w_all).alias("first_empty"),
         F.max_by("empty", "pos").over(w_all).alias("last_empty"),
@@ -63,10 +74,10 @@ def empty_station_episodes(readings: DataFrame) -> DataFrame:
         .agg(
             F.min("reading_time").alias("started"),
             F.max("reading_time").alias("ended"),
-            F.count(F.lit(1)).alias("readings"),
+            (F.max("pos") - F.min("pos") + 1).cast("long").alias("readings"),
             F.max_by("next_time", "pos").alias("recovered"),
             (F.min("pos") == 1).alias("touches_start"),
-            (F.max("pos") == F.max("size")).alias("touches_end"),
+            F.bool_or(F.col("after").isNull()).alias("touches_end"),
             F.first("first_time").alias("first_time"),
             F.first("first_empty").alias("first_empty"),
             F.first("last_empty").alias("last_empty"),

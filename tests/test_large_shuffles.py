@@ -33,3 +33,13 @@ def test_tasks_grow_with_the_rows(landed, monkeypatch):
     monkeypatch.setattr(cleaning, "dealt", lambda df, tasks, *keys: dealt.append(tasks) or joins.dealt(df, tasks, *keys))
     assert cleaning.release_profile(landed).first()[:] == ("202402", 290, 240, 0, 290 * 19)
     assert dealt == [30]
+
+
+def test_episodes_keep_only_the_ends_of_runs(landed, monkeypatch):
+    plans = []
+    frame = type(landed)
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self: plans.append(shuffles(self)) or checkpoint(self))
+    found = episodes.empty_station_episodes(status.parse_readings(landed, 5))
+    assert found.agg(F.count("*"), F.sum("readings")).first()[:] == (84, 84)
+    assert plans == [1]
