@@ -109,10 +109,8 @@ def named_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """``readings`` (all distinct parsed ones) with their date and the name of their station in the
     release whose period holds it, or null."""
     periods = release_periods(stations)
-    dated = readings.select(
-        "station_id", "bikes_available", "docks_available", F.to_date("reading_time").alias("date")
-    )
-    with_release = assign_release(dated, "date", periods)
+    with_date = dated(readings).select("station_id", "bikes_available", "docks_available", "date")
+    with_release = assign_release(with_date, "date", periods)
     names = sized_broadcast(stations.select("station_id", "release", "name"))
     return with_release.join(names, ["station_id", "release"], "left")
 

@@ -43,3 +43,11 @@ def test_episodes_keep_only_the_ends_of_runs(landed, monkeypatch):
     found = episodes.empty_station_episodes(status.parse_readings(landed, 5))
     assert found.agg(F.count("*"), F.sum("readings")).first()[:] == (84, 84)
     assert plans == [1]
+
+
+def test_readings_of_a_station_and_day_are_dealt_to_one_task(landed):
+    readings = status.parse_readings(landed, 5)
+    placed = readings.groupBy("station_id", "date", F.spark_partition_id().alias("task")).count()
+    assert readings.count() == 240
+    assert placed.count() == 30
+    assert shuffles(readings.groupBy("station_id", "date").count()) == 1
