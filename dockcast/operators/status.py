@@ -262,16 +262,19 @@ def top_empty_stations(hourly: DataFrame, dimension: DataFrame, k: int = 10) ->
     )
 
 
-def city_hourly_empty_share(hourly: DataFrame, dimension: DataFrame, weather: DataFrame) -> DataFrame:
+def city_hourly_empty_share(
+    hourly: DataFrame, dimension: DataFrame, weather: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Per city and hour: reporting stations, stations with no bikes, their share, and the weather.
 
     Distinct stations are counted in two aggregation steps (per station, then per city and
-    hour) rather than with a distinct-count aggregate.
+    hour) rather than with a distinct-count aggregate. Copies of a reading change nothing, so
+    ``hourly`` may hold them, and readings are shuffled once, to ``tasks`` tasks.
     """
     dim = sized_broadcast(dimension.select("station_id", "city"))
+    known = hourly.where(F.col("bikes_available").isNotNull()).select("station_id", "ts", "bikes_available")
     per_station = (
-        hourly.where(F.col("bikes_available").isNotNull())
-        .join(dim, "station_id")
+        dealt(known.join(dim, "station_id"), tasks, "city", "ts")
         .groupBy("city", "ts", "station_id")
         .agg(F.max((F.col("bikes_available") == 0).cast("int")).alias("empty"))
     )

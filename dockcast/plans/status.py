@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.operators import episodes, status
+from dockcast.operators.joins import tasks_for
 from dockcast.plans.common import dimension, hourly, landing, out_dir, readings, stations, weather
 from dockcast.sources.tables import write_table
 
@@ -77,8 +78,10 @@ def top_empty_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_hourly_empty_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and hour, the share of reporting stations with no bikes, beside the weather."""
+    landed = landing(spark, tables_dir, "status_readings")
+    on_the_hour = status.hourly_readings(status.timed_on_the_hour(landed))
     return status.city_hourly_empty_share(
-        hourly(spark, tables_dir), dimension(spark, tables_dir), weather(spark, tables_dir)
+        on_the_hour, dimension(spark, tables_dir), weather(spark, tables_dir), tasks_for(landed)
     )
 
 

@@ -51,3 +51,12 @@ def test_readings_of_a_station_and_day_are_dealt_to_one_task(landed):
     assert readings.count() == 240
     assert placed.count() == 30
     assert shuffles(readings.groupBy("station_id", "date").count()) == 1
+
+
+def test_copies_do_not_change_the_share_of_empty_stations(spark, landed):
+    dimension = spark.createDataFrame([(s, "A") for s in range(6)], "station_id bigint, city string")
+    weather = spark.createDataFrame([], "city string, ts timestamp_ntz, temperature double, precip_intensity double")
+    share = lambda hourly: status.city_hourly_empty_share(hourly, dimension, weather, 5)
+    copies = status.hourly_readings(status.timed_on_the_hour(landed))
+    assert copies.count() == 290
+    assert sorted(share(copies).collect()) == sorted(share(status.load_hourly_status(landed)).collect())
