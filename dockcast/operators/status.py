@@ -105,19 +105,25 @@ def _zero_share(c: str) -> Column:
     return F.avg((F.col(c) == 0).cast("double"))
 
 
-def named_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """``readings`` (all distinct parsed ones) with their date and the name of their station in the
-    release whose period holds it, or null."""
-    periods = release_periods(stations)
-    with_date = dated(readings).select("station_id", "bikes_available", "docks_available", "date")
-    with_release = assign_release(with_date, "date", periods)
+def named(table: DataFrame, stations: DataFrame) -> DataFrame:
+    """``table`` of stations and dates with the name of the station in the release whose period holds
+    the date, or null."""
+    with_release = assign_release(table, "date", release_periods(stations))
     names = sized_broadcast(stations.select("station_id", "release", "name"))
     return with_release.join(names, ["station_id", "release"], "left")
 
 
+def named_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """``readings`` (all distinct parsed ones) with their date and their station's name at that date."""
+    return named(dated(readings).select("station_id", "bikes_available", "docks_available", "date"), stations)
+
+
 def availability_sketches(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Per day and station name, what is needed to summarise any number of days together: quantile
-    sketches of bikes and docks of some hundred bytes, and counts."""
+    sketches of bikes and docks of some hundred bytes, and counts.
+
+    Each station's day is sketched before it gets its name, so that names are looked up once a day and
+    not for every reading."""
     parts = []
     for name in ("bikes", "docks"):
         value = F.col(f"{name}_available")
@@ -126,7 +132,8 @@ def availability_sketches(readings: DataFrame, stations: DataFrame) -> DataFrame
             F.count(value).alias(f"{name}_known"),
             F.count_if(value == 0).alias(f"no_{name}"),
         ]
-    return named_readings(readings, stations).groupBy("date", "name").agg(*parts, F.count(F.lit(1)).alias("samples"))
+    days = dated(readings).groupBy("station_id", "date").agg(*parts, F.count(F.lit(1)).alias("samples"))
+    return merge_sketches(named(days, stations).drop("station_id", "release"), F.col("date"))
 
 
 def merge_sketches(sketches: DataFrame, period: Column) -> DataFrame:

@@ -60,3 +60,15 @@ def test_copies_do_not_change_the_share_of_empty_stations(spark, landed):
     copies = status.hourly_readings(status.timed_on_the_hour(landed))
     assert copies.count() == 290
     assert sorted(share(copies).collect()) == sorted(share(status.load_hourly_status(landed)).collect())
+
+
+def test_names_are_looked_up_once_a_day_of_a_station(spark, landed, monkeypatch):
+    stations = spark.createDataFrame([(s, "202402", f"S{s // 2}") for s in range(5)], "station_id bigint, release string, name string")
+    readings, looked_up, named = status.parse_readings(landed, 5), [], status.named
+    exact = status.daily_station_availability(readings, stations)
+    monkeypatch.setattr(status, "named", lambda table, *a: looked_up.append(table.count()) or named(table, *a))
+    sketched = status.sketched_availability(status.availability_sketches(readings, stations))
+    others = ["date", "name", "no_bikes_share", "no_docks_share", "samples"]
+    rows = lambda df: sorted(df.select(others).collect(), key=str)
+    assert rows(sketched) == rows(exact) and len(rows(exact)) == 20
+    assert looked_up == [30]
