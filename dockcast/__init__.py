@@ -10,4 +10,4 @@ expressions, so Catalyst can push filters and projections into the scans and pla
 joins and shuffles.
 """
 
-__version__ = "0.1.2"
+__version__ = "0.1.3"

@@ -37,6 +37,9 @@ VECTOR_WEATHER_ORDER = [
     "z_wind_speed",
 ]
 
+# What a linear model's margin is computed from, besides the station.
+MARGIN_INPUTS = (*VECTOR_WEATHER_ORDER, "day_of_week")
+
 
 def joined_readings(
     hourly: DataFrame, dimension: DataFrame, weather: DataFrame, tasks: int | None = None
@@ -176,9 +179,9 @@ def assemble_features(training: DataFrame) -> DataFrame:
     return training.select(*TRAINING_KEY, "label", feature_array().alias("features"))
 
 
-def feature_vectors(training: DataFrame) -> DataFrame:
+def feature_vectors(training: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Training rows as (key, label, features) for fitting: the values of ``assemble_features`` as
-    sparse vectors, which hold the eight or so that aren't zero.
+    sparse vectors, which hold the eight or so that aren't zero. Columns in ``keep`` come along.
 
     The encoder is told the numbers of stations and weekdays, not taught them, so vectors are equally
     long whatever the rows hold. The last category of each stands for none.
@@ -187,6 +190,7 @@ def feature_vectors(training: DataFrame) -> DataFrame:
     slots = training.select(
         *TRAINING_KEY,
         "label",
+        "day_of_week",
         *VECTOR_WEATHER_ORDER,
         F.when((sid >= 0) & (sid < STATION_SLOTS), sid).otherwise(STATION_SLOTS).cast("double").alias("station_slot"),
         F.col("day_of_week").cast("double").alias("weekday_slot"),
@@ -194,4 +198,4 @@ def feature_vectors(training: DataFrame) -> DataFrame:
     encoder = OneHotEncoder(inputCols=["station_slot", "weekday_slot"], outputCols=["station_vector", "weekday_vector"])
     last = training.sparkSession.createDataFrame([(float(STATION_SLOTS), float(WEEKDAYS))], "station_slot double, weekday_slot double")
     assembler = VectorAssembler(inputCols=["station_vector", *VECTOR_WEATHER_ORDER, "weekday_vector"], outputCol="features")
-    return assembler.transform(encoder.fit(last).transform(slots)).select(*TRAINING_KEY, "label", "features")
+    return assembler.transform(encoder.fit(last).transform(slots)).select(*TRAINING_KEY, "label", "features", *keep)

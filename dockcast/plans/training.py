@@ -125,7 +125,7 @@ def train_model(
             f"cannot train: {balance['positives']} rows without bikes and {balance['negatives']} with bikes; "
             "both labels are needed"
         )
-    features = write_table(ops.feature_vectors(ops.balance_classes(training, seed)), f"{target}/features")
+    features = write_table(ops.feature_vectors(ops.balance_classes(training, seed), ops.MARGIN_INPUTS), f"{target}/features")
     model = model_ops.fit_linear_svc(features)
     version = model_ops.save_model(model_ops.new_version(f"{target}/models"), stats, model=model, inputs=inputs)
     scored = model.transform(features.select("features", "label"))
@@ -153,22 +153,16 @@ def model_store_roundtrip(spark: SparkSession, tables_dir: str, out: str | None
     """Loads the saved model with its statistics, training one only if none exists, and checks them.
 
     One row: the version, the reloaded intercept and weight count, the reloaded statistics,
-    and how many sampled rows the reloaded model and the stored weights score differently.
+    and how many sampled rows the reloaded model and the stored weights score differently. Both score
+    the stored features, which hold what either needs, so nothing is joined.
     """
     target = out_dir(spark, tables_dir, "train_no_bikes_model", out)
     version = trained_model(spark, tables_dir, out)
     reloaded = model_ops.load_model(version)
     weights, intercept = model_ops.load_weights(spark, version)
     features = spark.read.parquet(f"{target}/features")
-    by_model = reloaded.transform(features.select(*ops.TRAINING_KEY, "features"))
-    training = spark.read.parquet(f"{target}/training")
-    by_expression = training.select(
-        *ops.TRAINING_KEY, model_ops.predict(weights, intercept).alias("expected")
-    )
-    mismatches = (
-        by_model.join(by_expression, ops.TRAINING_KEY)
-        .agg(F.count(F.when(F.col("prediction").cast("int") != F.col("expected"), 1)).alias("mismatches"))
-    )
+    expected = model_ops.predict(weights, intercept)
+    mismatches = reloaded.transform(features).agg(F.count_if(F.col("prediction").cast("int") != expected).alias("mismatches"))
     stats = model_ops.load_stats(spark, version)
     return mismatches.select(
         F.lit(version).alias("version"),

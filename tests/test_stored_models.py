@@ -67,6 +67,18 @@ def test_trained_model_round_trip_and_scores(spark, small_dir, scratch):
     assert scored.where("prediction is null").count() == scored.count() - scored.dropna(subset=list(FORECAST_MEASURES)).count()
 
 
+def test_round_trip_scores_each_stored_row_both_ways_without_a_join(spark, small_dir, scratch):
+    report = plans.model_store_roundtrip(spark, small_dir, scratch)
+    assert "Join" not in report._jdf.queryExecution().executedPlan().toString()
+    features = spark.read.parquet(f"{scratch}/features")
+    version = report.first()["version"]
+    weights, intercept = model.load_weights(spark, version)
+    other = [-w for w in weights], -intercept
+    scored = model.load_model(version).transform(features)
+    differing = lambda w, b: scored.where(F.col("prediction").cast("int") != model.predict(w, b)).count()
+    assert differing(weights, intercept) == 0 and differing(*other) == features.count() > 0
+
+
 def test_sparse_vectors_hold_the_assembled_features(spark):
     schema = "station_id long, ts timestamp_ntz, bikes_available int, docks_available int, label double, day_of_week int, " + ", ".join(f"{z} double" for z in training.VECTOR_WEATHER_ORDER)
     rows = [(sid, dt.datetime(2024, 1, 1), 1, 2, 0.0, day, 0.5, 0.0, 1.5, 0.0, 0.0, 2.0) for day, sid in enumerate((0, 99, 100, -1, 7, 84, 50))]
