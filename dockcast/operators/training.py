@@ -174,14 +174,18 @@ def feature_array() -> Column:
     return F.concat(station, weather, weekday)
 
 
-def assemble_features(training: DataFrame) -> DataFrame:
-    """Training rows as (key, label, features)."""
+def assemble_features(training: DataFrame, sparse: bool = False) -> DataFrame:
+    """Training rows as (key, label, features), the features as an array or, if ``sparse``, as a vector
+    of the eight or so that aren't zero, which takes far less time to store. A vector has NaN for null."""
+    if sparse:
+        return feature_vectors(training, invalid="keep")
     return training.select(*TRAINING_KEY, "label", feature_array().alias("features"))
 
 
-def feature_vectors(training: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def feature_vectors(training: DataFrame, keep: tuple[str, ...] = (), invalid: str = "error") -> DataFrame:
     """Training rows as (key, label, features) for fitting: the values of ``assemble_features`` as
     sparse vectors, which hold the eight or so that aren't zero. Columns in ``keep`` come along.
+    Null and NaN measures fail, since no model can be fitted to them, or with ``invalid="keep"`` become NaN.
 
     The encoder is told the numbers of stations and weekdays, not taught them, so vectors are equally
     long whatever the rows hold. The last category of each stands for none.
@@ -197,5 +201,5 @@ def feature_vectors(training: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     )
     encoder = OneHotEncoder(inputCols=["station_slot", "weekday_slot"], outputCols=["station_vector", "weekday_vector"])
     last = training.sparkSession.createDataFrame([(float(STATION_SLOTS), float(WEEKDAYS))], "station_slot double, weekday_slot double")
-    assembler = VectorAssembler(inputCols=["station_vector", *VECTOR_WEATHER_ORDER, "weekday_vector"], outputCol="features")
+    assembler = VectorAssembler(inputCols=["station_vector", *VECTOR_WEATHER_ORDER, "weekday_vector"], outputCol="features", handleInvalid=invalid)
     return assembler.transform(encoder.fit(last).transform(slots)).select(*TRAINING_KEY, "label", "features", *keep)

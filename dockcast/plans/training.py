@@ -93,9 +93,9 @@ def balance_classes(
 
 
 def assemble_features(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Each training row as its 113-value feature list."""
+    """Each training row with its 113 features as a sparse vector."""
     rows, _ = training_table(spark, tables_dir, out_dir(spark, tables_dir, "assemble_features", out))
-    return ops.assemble_features(rows)
+    return ops.assemble_features(rows, sparse=True)
 
 
 def training_error(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, out: str | None = None) -> DataFrame:

@@ -89,6 +89,24 @@ def test_sparse_vectors_hold_the_assembled_features(spark):
     assert sorted(listed.collect()) == sorted(training.assemble_features(table).collect())
 
 
+def test_features_job_returns_sparse_vectors_of_the_same_values(spark, small_dir, scratch):
+    found = plans.assemble_features(spark, small_dir, scratch)
+    assert {type(r["features"]).__name__ for r in found.select("features").collect()} == {"SparseVector"}
+    joined, stats = (spark.read.parquet(f"{scratch}/{name}") for name in ("joined", "stats"))
+    want = training.assemble_features(training.training_rows(joined, stats))
+    listed = found.withColumn("features", vector_to_array("features"))
+    assert listed.columns == want.columns and listed.count() == want.count()
+    assert listed.exceptAll(want).count() == 0
+
+
+def test_sparse_features_keep_rows_with_unknown_measures(spark):
+    schema = "station_id long, ts timestamp_ntz, bikes_available int, docks_available int, label double, day_of_week int, " + ", ".join(f"{z} double" for z in training.VECTOR_WEATHER_ORDER)
+    row = (3, dt.datetime(2024, 1, 1), 1, 2, 0.0, 0, float("nan"), None, 1.5, 0.0, 0.0, 2.0)
+    features = training.assemble_features(spark.createDataFrame([row], schema), sparse=True).first()["features"]
+    assert features.size == 113 and list(features.indices) == [3, 100, 101, 102, 105, 106]
+    assert [str(v) for v in features.values] == ["1.0", "nan", "nan", "1.5", "2.0", "1.0"]
+
+
 def test_hourly_run_reports_publishes_and_repeats(spark, small_dir, scratch):
     report = {r["run_id"]: r for r in shortages.run_prediction(spark, small_dir, scratch).collect()}
     replies = read_landing(spark, small_dir, "forecast_replies")
